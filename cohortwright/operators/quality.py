@@ -148,16 +148,21 @@ def late_arrival_audit(
     received: str = "received_at",
     late_after_s: int = 7 * 24 * 3600,
 ) -> DataFrame:
-    """Per code and collection year: results, late results and the largest delay in seconds."""
-    delay = F.timestamp_diff("SECOND", F.col(collected), F.col(received))
+    """Per code and collection year: results, late results and the largest delay.
+
+    Delays are exact to the microsecond; a result is late when it arrives more
+    than ``late_after_s`` seconds after collection, and ``max_delay_s`` is the
+    largest delay in whole seconds, rounded down.
+    """
+    delay_us = F.timestamp_diff("MICROSECOND", F.col(collected), F.col(received))
     return (
         df.where(F.col(collected).isNotNull())
-        .withColumn("__delay", delay)
+        .withColumn("__delay_us", delay_us)
         .groupBy(F.col(code_col), F.year(collected).alias("collect_year"))
         .agg(
             F.count(F.lit(1)).alias("results"),
-            F.count_if(F.col("__delay") > late_after_s).cast("bigint").alias("late_results"),
-            F.max("__delay").alias("max_delay_s"),
+            F.count_if(F.col("__delay_us") > F.lit(late_after_s * 1_000_000)).cast("bigint").alias("late_results"),
+            F.floor(F.max("__delay_us") / F.lit(1_000_000)).cast("bigint").alias("max_delay_s"),
         )
     )
 

@@ -18,12 +18,13 @@ from cohortwright.functions.dates import parse_datetime_col
 from cohortwright.operators import clean, joins, pivot, quality, reduce
 from cohortwright.plans import presets
 from cohortwright.plans.cohort import build_cohort as run_cohort
-from cohortwright.plans.cohort import checkpointed_reduction, cohort_frame, reduce_table
+from cohortwright.plans import cohort as cohort_plan
+from cohortwright.plans.cohort import checkpointed_reduction, cohort_frame
 from cohortwright.plans.spec import Step, TableSpec
 from cohortwright.session import new_run_dir, work_root
 from cohortwright.sources.parquet import scan_table
 from cohortwright.sources.schemas import EVENT_TABLES, HOSPITAL_SCHEMAS, SPINE_TABLE
-from cohortwright.sources.sinks import sink_parquet
+from cohortwright.sources import sinks
 
 KEY = presets.KEY
 
@@ -163,7 +164,7 @@ def flag_beta_blocker(spark: SparkSession, folder: str) -> DataFrame:
 def chain_outer_join(spark: SparkSession, folder: str) -> DataFrame:
     """ace and beta flags from one scan of drug_administrations."""
     spec = presets.drug_spec(folder)
-    return reduce_table(spark, spec)
+    return cohort_plan.reduce_table(spark, spec)
 
 
 def first_finite(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,7 +249,7 @@ LAB_WIDE_CODES = {
 def lab_wide_table(spark: SparkSession, folder: str) -> DataFrame:
     """Last value of five tests per patient, written as Parquet and read back."""
     wide = pivot.pivot(_labs(spark, folder), KEY, "lab_code", "lab_value", LAB_WIDE_CODES)
-    out = sink_parquet(wide, new_run_dir(spark, "lab_wide_table"))
+    out = sinks.sink_parquet(wide, new_run_dir(spark, "lab_wide_table"))
     return spark.read.parquet(out)
 
 
@@ -310,7 +311,7 @@ def derive_features(spark: SparkSession, folder: str) -> DataFrame:
     return cohort_frame(spark, presets.hospital_cohort(folder), drop_incomplete=False)
 
 
-def reduce_table_job(spark: SparkSession, folder: str) -> DataFrame:
+def reduce_table(spark: SparkSession, folder: str) -> DataFrame:
     """admission_log reduced by its specification: earliest parsed date per patient."""
     spec = TableSpec(
         "admission_log",
@@ -320,7 +321,7 @@ def reduce_table_job(spark: SparkSession, folder: str) -> DataFrame:
         (Step("keep_first_by_datetime", {"date_col": "admission_date", "ties": ["admission_id"]}),),
         helpers=("admission_id",),
     )
-    return reduce_table(spark, spec)
+    return cohort_plan.reduce_table(spark, spec)
 
 
 def checkpoint_resume(spark: SparkSession, folder: str) -> DataFrame:
@@ -378,7 +379,7 @@ def orphan_rows_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_lab_results(spark: SparkSession, folder: str) -> DataFrame:
     """lab_results without exact copies, written as Parquet and read back."""
-    out = sink_parquet(quality.dedupe_rows(_t(spark, folder, "lab_results")), new_run_dir(spark, "dedupe_lab"))
+    out = sinks.sink_parquet(quality.dedupe_rows(_t(spark, folder, "lab_results")), new_run_dir(spark, "dedupe_lab"))
     return spark.read.parquet(out)
 
 
@@ -390,8 +391,8 @@ def quarantine_bad_dates(spark: SparkSession, folder: str) -> DataFrame:
     """
     passing, failing = quality.quarantine_bad_dates(_t(spark, folder, "admission_log"), "admission_date")
     run = new_run_dir(spark, "quarantine_bad_dates")
-    sink_parquet(passing, f"{run}/passing")
-    out = sink_parquet(failing, f"{run}/quarantine")
+    sinks.sink_parquet(passing, f"{run}/passing")
+    out = sinks.sink_parquet(failing, f"{run}/quarantine")
     return spark.read.parquet(out)
 
 
@@ -405,7 +406,7 @@ def repartition(spark: SparkSession, folder: str) -> DataFrame:
     return _t(spark, folder, "lab_results").repartition(64, KEY)
 
 
-def sink_parquet_job(spark: SparkSession, folder: str) -> DataFrame:
+def sink_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """diagnosis_history written as compressed Parquet, then read back."""
-    out = sink_parquet(_t(spark, folder, "diagnosis_history"), new_run_dir(spark, "sink_parquet"))
+    out = sinks.sink_parquet(_t(spark, folder, "diagnosis_history"), new_run_dir(spark, "sink_parquet"))
     return spark.read.parquet(out)

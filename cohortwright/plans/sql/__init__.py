@@ -3,7 +3,8 @@
 Each ``<job>.sql`` file beside this module computes the same rows as the job
 of that name in :mod:`cohortwright.plans.jobs`, over the tables registered as
 views under their own names.  The tests compare the two.  ``{parse:<expr>}``
-placeholders expand to the strict date-text rule.
+placeholders expand to the strict date-text rule, ``{ace_codes}`` and
+``{beta_codes}`` to the drug code lists.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 import re
 from importlib import resources
 
+from cohortwright.functions.codes import ACE_INHIBITOR_ATC, BETA_BLOCKER_ATC
+
 # Strict date text: yyyy-MM-dd or yyyy-MM-dd HH:mm:ss, a real calendar date.
 _PARSE = (
     "(CASE WHEN regexp_full_match({x}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') AND {x} >= '0001' "
@@ -20,7 +23,12 @@ _PARSE = (
 )
 
 
+def _quoted(codes) -> str:
+    return ", ".join(f"'{c}'" for c in codes)
+
+
 def _expand(sql: str) -> str:
+    sql = sql.replace("{ace_codes}", _quoted(ACE_INHIBITOR_ATC)).replace("{beta_codes}", _quoted(BETA_BLOCKER_ATC))
     return re.sub(r"\{parse:([^}]*)\}", lambda m: _PARSE.format(x=m.group(1)), sql)
 
 

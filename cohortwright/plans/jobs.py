@@ -9,20 +9,22 @@ and return what they wrote, read back.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwright.functions.dates import parse_datetime_col
-from cohortwright.operators import clean, joins, pivot, quality, reduce
+from cohortwright.operators import approx, clean, joins, pivot, quality, reduce, validate
 from cohortwright.plans import presets
 from cohortwright.plans.cohort import build_cohort as run_cohort
 from cohortwright.plans import cohort as cohort_plan
 from cohortwright.plans.cohort import checkpointed_reduction, cohort_frame
 from cohortwright.plans.spec import Step, TableSpec
 from cohortwright.session import new_run_dir, work_root
-from cohortwright.sources.parquet import scan_table
+from cohortwright.sources.parquet import nan_to_null, scan_table
 from cohortwright.sources.schemas import EVENT_TABLES, HOSPITAL_SCHEMAS, SPINE_TABLE
 from cohortwright.sources import sinks
 
@@ -410,3 +412,74 @@ def sink_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """diagnosis_history written as compressed Parquet, then read back."""
     out = sinks.sink_parquet(_t(spark, folder, "diagnosis_history"), new_run_dir(spark, "sink_parquet"))
     return spark.read.parquet(out)
+
+
+# --- validation ---------------------------------------------------------------
+
+VALIDATION_RULES = {
+    "patients": validate.TableRules("patients", KEY, date_cols=("death_date",), check_spine=False),
+    "admission_log": validate.TableRules("admission_log", KEY, date_cols=("admission_date",)),
+    "smoking_answers": validate.TableRules("smoking_answers", KEY),
+    "bmi_readings": validate.TableRules("bmi_readings", KEY),
+    "bp_readings": validate.TableRules("bp_readings", KEY),
+    "diagnosis_history": validate.TableRules("diagnosis_history", KEY),
+    "drug_administrations": validate.TableRules("drug_administrations", KEY),
+    "lab_results": validate.TableRules("lab_results", KEY, finite_cols=("lab_value",)),
+}
+
+
+def validate_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Check every source's schema and row rules; quarantine failing rows.
+
+    Writes, under a fresh run folder: ``quarantine`` (table, reason, copies,
+    row as JSON) and ``passing/<table>`` (distinct rows failing no rule).
+    Returns the failure counts per (table, reason), read back from the
+    written summary.
+    """
+    raw = {name: spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet") for name in HOSPITAL_SCHEMAS}
+    results = validate.validate_tables(raw, HOSPITAL_SCHEMAS, VALIDATION_RULES, SPINE_TABLE)
+    run = new_run_dir(spark, "validate_sources")
+    for r in results.values():
+        r.tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        union = functools.reduce(DataFrame.unionAll, [r.quarantine for r in results.values()])
+        sinks.sink_parquet(union, f"{run}/quarantine")
+        for name, r in results.items():
+            sinks.sink_parquet(nan_to_null(r.passing), f"{run}/passing/{name}")
+        counts = functools.reduce(DataFrame.unionAll, [r.counts for r in results.values()])
+        out = sinks.sink_parquet(counts.coalesce(1), f"{run}/counts")
+    finally:
+        for r in results.values():
+            r.tagged.unpersist()
+    return spark.read.parquet(out)
+
+
+# --- approximate summaries and sampling ----------------------------------------
+
+
+def approx_distinct_patients_per_code(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct patients per lab code (exact below 1,000)."""
+    labs = _t(spark, folder, "lab_results", [KEY, "lab_code"])
+    out = approx.distinct_per_group(labs, "lab_code", KEY, rsd=0.01, exact_below=1000)
+    return out.withColumnRenamed("n_distinct", "patients")
+
+
+def approx_lab_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median, 90th and 99th percentile of finite results per lab code."""
+    labs = _t(spark, folder, "lab_results", ["lab_code", "lab_value"])
+    return approx.quantiles_per_group(labs, "lab_code", "lab_value", [0.5, 0.9, 0.99])
+
+
+def approx_top_atc_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most administered drug codes with their counts."""
+    drugs = _t(spark, folder, "drug_administrations", ["atc_code"])
+    return approx.top_values(drugs, "atc_code", 10, "rows")
+
+
+SAMPLE_SEED = 20240101
+
+
+def sample_cohort(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = SAMPLE_SEED) -> DataFrame:
+    """A repeatable ~1% sample of distinct patients with birth_year and sex."""
+    patients = _t(spark, folder, SPINE_TABLE, [KEY, "birth_year", "sex"])
+    return approx.sample_keys(patients, KEY, fraction, seed).dropDuplicates([KEY])

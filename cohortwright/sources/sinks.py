@@ -14,7 +14,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwright.session import list_dir, path_exists, write_text
+from cohortwright.session import list_dir, path_exists, read_text, write_text
 
 COMPLETE_MARKER = "_COMPLETE"
 _PREFIX = "v"
@@ -39,7 +39,11 @@ def latest_version(spark: SparkSession, folder: str) -> str | None:
 
 
 def sink_parquet(
-    df: DataFrame, folder: str, compression: str = "snappy", partition_by: list[str] | None = None
+    df: DataFrame,
+    folder: str,
+    compression: str = "snappy",
+    partition_by: list[str] | None = None,
+    meta: dict | None = None,
 ) -> str:
     """Write ``df`` as compressed Parquet into a new version of ``folder``.
 
@@ -60,11 +64,16 @@ def sink_parquet(
     write_text(
         spark,
         f"{path}/{COMPLETE_MARKER}",
-        json.dumps({"written_at": time.time(), "columns": df.columns}),
+        json.dumps({"written_at": time.time(), "columns": df.columns, **(meta or {})}),
     )
     return path
 
 
+def version_meta(spark: SparkSession, path: str) -> dict:
+    """The metadata stored in a version's completion marker."""
+    return json.loads(read_text(spark, f"{path.rstrip('/')}/{COMPLETE_MARKER}"))
+
+
 def read_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Read the newest complete version written by :func:`sink_parquet`."""
     path = latest_version(spark, folder)

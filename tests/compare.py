@@ -30,6 +30,8 @@ def _norm(v):
         return None if pd.isna(v) else v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, dt.date):
+        return dt.datetime(v.year, v.month, v.day)
     try:
         if pd.isna(v):
             return None

@@ -44,9 +44,16 @@ def load_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
     return scan_parquet(spark, spec.path, cols, schema)
 
 
-def reduce_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
-    """Load one table and apply its steps in order; helper columns are dropped."""
-    df = apply_steps(load_table(spark, spec), spec.key, spec.steps)
+def reduce_table(spark: SparkSession, spec: TableSpec, keys: DataFrame | None = None) -> DataFrame:
+    """Load one table and apply its steps in order; helper columns are dropped.
+
+    With ``keys`` (one column named like the key) only those keys' rows are
+    read and reduced (a semi join, broadcast by AQE when the key set is small).
+    """
+    df = load_table(spark, spec)
+    if keys is not None:
+        df = df.join(keys, on=spec.key, how="left_semi")
+    df = apply_steps(df, spec.key, spec.steps)
     drop = [c for c in spec.helpers if c in df.columns and c not in spec.columns]
     return df.drop(*drop) if drop else df
 
@@ -124,9 +131,14 @@ def build_cohort(spark: SparkSession, spec: CohortSpec, workdir: str) -> CohortR
     return CohortRun(out, results)
 
 
-def cohort_frame(spark: SparkSession, spec: CohortSpec, drop_incomplete: bool = True) -> DataFrame:
-    """The cohort as one lazy plan, without checkpoints (for audits and tests)."""
-    reduced = {t.name: reduce_table(spark, t) for t in (spec.spine, *spec.tables)}
+def cohort_frame(
+    spark: SparkSession, spec: CohortSpec, drop_incomplete: bool = True, keys: DataFrame | None = None
+) -> DataFrame:
+    """The cohort as one lazy plan, without checkpoints (audits, tests, partial updates).
+
+    ``keys`` limits the work to those patients.
+    """
+    reduced = {t.name: reduce_table(spark, t, keys) for t in (spec.spine, *spec.tables)}
     joined = join_reduced(reduced[spec.spine.name], [reduced[t.name] for t in spec.tables], spec.key)
     derive = spec.derive if drop_incomplete else tuple(s for s in spec.derive if s.op != "drop_nulls")
     derived = apply_steps(joined, spec.key, derive)

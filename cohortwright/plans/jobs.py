@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortwright.functions.dates import parse_datetime_col
 from cohortwright.operators import approx, clean, joins, pivot, quality, reduce, validate
-from cohortwright.plans import presets
+from cohortwright.plans import incremental, presets
 from cohortwright.plans.cohort import build_cohort as run_cohort
 from cohortwright.plans import cohort as cohort_plan
 from cohortwright.plans.cohort import checkpointed_reduction, cohort_frame
@@ -27,6 +27,7 @@ from cohortwright.session import new_run_dir, work_root
 from cohortwright.sources.parquet import nan_to_null, scan_table
 from cohortwright.sources.schemas import EVENT_TABLES, HOSPITAL_SCHEMAS, SPINE_TABLE
 from cohortwright.sources import sinks
+from cohortwright.sources.keyed import KeyedTable
 
 KEY = presets.KEY
 
@@ -483,3 +484,21 @@ def sample_cohort(spark: SparkSession, folder: str, fraction: float = 0.01, seed
     """A repeatable ~1% sample of distinct patients with birth_year and sex."""
     patients = _t(spark, folder, SPINE_TABLE, [KEY, "birth_year", "sex"])
     return approx.sample_keys(patients, KEY, fraction, seed).dropDuplicates([KEY])
+
+
+# --- incremental upkeep -------------------------------------------------------
+
+
+def upsert_lab_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest usable lab result per (patient, code), merged batch by batch.
+
+    The lab feed arrives in daily batches (calendar date of received_at).
+    This replay merges them into a stored keyed table one calendar year of
+    daily batches per merge; the merge rule is order-free, so this equals
+    merging the days one by one.
+    """
+    labs = _t(spark, folder, "lab_results", [KEY, "seq", "lab_code", "lab_value", "collected_at", "received_at"])
+    labs = labs.withColumn("__year", F.year(F.to_date("received_at")))
+    years = [r[0] for r in labs.select("__year").distinct().orderBy("__year").collect()]
+    store = KeyedTable(spark, new_run_dir(spark, "lab_latest"), incremental.LAB_KEYS)
+    return incremental.replay_batches(spark, labs, store, "__year", years)

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,7 +110,7 @@ class CohortRun:
     checkpoints: list[CheckpointResult]
 
 
-def build_cohort(spark: SparkSession, spec: CohortSpec, workdir: str) -> CohortRun:
+def build_cohort(spark: SparkSession, spec: CohortSpec, workdir: str, parallel_tables: int = 8) -> CohortRun:
     """Run the whole cohort job; write the cohort under ``workdir/output``.
 
     Checkpoints live in ``workdir/checkpoints``; running again with the same
@@ -117,12 +118,13 @@ def build_cohort(spark: SparkSession, spec: CohortSpec, workdir: str) -> CohortR
     unchanged.  Returns the written output path and what was reused.
     """
     root = f"{workdir.rstrip('/')}/checkpoints"
-    results: list[CheckpointResult] = []
-    reduced: dict[str, DataFrame] = {}
-    for t in (spec.spine, *spec.tables):
-        df, res = checkpointed_reduction(spark, t, root)
-        reduced[t.name] = df
-        results.append(res)
+    specs = (spec.spine, *spec.tables)
+    # The reductions are independent Spark jobs; submitting them together lets
+    # the scheduler overlap their stages instead of running them one by one.
+    with ThreadPoolExecutor(max_workers=min(parallel_tables, len(specs))) as pool:
+        done = list(pool.map(lambda t: checkpointed_reduction(spark, t, root), specs))
+    reduced = {t.name: df for t, (df, _) in zip(specs, done)}
+    results = [res for _, res in done]
     assert_unique_keys(reduced, spec.key)
     spine = reduced[spec.spine.name]
     joined = join_reduced(spine, [reduced[t.name] for t in spec.tables], spec.key)

@@ -65,12 +65,10 @@ def first_admission_state(admissions: DataFrame) -> DataFrame:
     return agg.select(KEY, F.col("__b.id").alias("admission_id"), F.col("__b.d").alias("admission_date"))
 
 
-_EPOCH = F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-
-
 def _event_time(ntz: Column) -> Column:
     """The wall-clock NTZ value as a TIMESTAMP instant read in UTC (for watermarks)."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH, ntz))
+    epoch = F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, ntz))
 
 
 def late_lab_daily_counts(labs: DataFrame, max_delay_s: int = 7 * 24 * 3600) -> DataFrame:

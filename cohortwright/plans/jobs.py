@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortwright.functions.dates import parse_datetime_col
 from cohortwright.operators import approx, clean, joins, pivot, quality, reduce, validate
-from cohortwright.plans import incremental, presets
+from cohortwright.plans import incremental, presets, twins
 from cohortwright.plans.cohort import build_cohort as run_cohort
 from cohortwright.plans import cohort as cohort_plan
 from cohortwright.plans.cohort import checkpointed_reduction, cohort_frame
@@ -502,3 +502,16 @@ def upsert_lab_latest(spark: SparkSession, folder: str) -> DataFrame:
     years = [r[0] for r in labs.select("__year").distinct().orderBy("__year").collect()]
     store = KeyedTable(spark, new_run_dir(spark, "lab_latest"), incremental.LAB_KEYS)
     return incremental.replay_batches(spark, labs, store, "__year", years)
+
+
+# --- synthetic twins ------------------------------------------------------------
+
+TWIN_SEED = 1234
+
+
+def synthetic_twin_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Synthetic patients following the cohort's joint distribution, one per real patient."""
+    cohort = cohort_frame(spark, presets.hospital_cohort(folder))
+    params = twins.fit(cohort)
+    cols = ["synthetic_id", *presets.COHORT_COLUMNS]
+    return twins.generate(spark, params, TWIN_SEED).select(*cols)

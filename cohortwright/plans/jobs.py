@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -443,12 +444,15 @@ def validate_sources(spark: SparkSession, folder: str) -> DataFrame:
     for r in results.values():
         r.tagged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        union = functools.reduce(DataFrame.unionAll, [r.quarantine for r in results.values()])
-        sinks.sink_parquet(union, f"{run}/quarantine")
-        for name, r in results.items():
-            sinks.sink_parquet(nan_to_null(r.passing), f"{run}/passing/{name}")
-        counts = functools.reduce(DataFrame.unionAll, [r.counts for r in results.values()])
-        out = sinks.sink_parquet(counts.coalesce(1), f"{run}/counts")
+        writes = {
+            "quarantine": (functools.reduce(DataFrame.unionAll, [r.quarantine for r in results.values()]), f"{run}/quarantine"),
+            "counts": (functools.reduce(DataFrame.unionAll, [r.counts for r in results.values()]).coalesce(1), f"{run}/counts"),
+            **{name: (nan_to_null(r.passing), f"{run}/passing/{name}") for name, r in results.items()},
+        }
+        # Independent writes over the same persisted inputs run as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+            paths = dict(zip(writes, pool.map(lambda w: sinks.sink_parquet(*w), writes.values())))
+        out = paths["counts"]
     finally:
         for r in results.values():
             r.tagged.unpersist()

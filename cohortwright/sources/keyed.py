@@ -73,23 +73,14 @@ def merge_keep_largest(
 ) -> DataFrame:
     """Per key, the row with the largest ``order_col`` among stored and batch rows.
 
-    A stored row is replaced only by a row with a larger order value.  The
-    batch is reduced per key first (partial aggregation), then the stored rows
-    whose key appears in the batch compete with it; other stored rows pass
-    through untouched.
+    A stored row is replaced only by a row with a larger order value (ties
+    between different rows go to the larger remaining values, so the result
+    never depends on arrival order).  One union and one aggregation: the batch
+    side is reduced map-side before the shuffle.
     """
     keys = list(keys)
     others = [c for c in batch.columns if c not in keys]
-    row = F.struct(*[F.col(c) for c in [order_col, *[o for o in others if o != order_col]]])
-
-    def best(df: DataFrame) -> DataFrame:
-        agg = df.groupBy(*keys).agg(F.max(row).alias("__r"))
-        return agg.select(*keys, *[F.col(f"__r.{c}").alias(c) for c in others])
-
-    latest = best(batch)
-    if stored is None:
-        return latest
-    stored = stored.select(*keys, *others)
-    touched = stored.join(latest.select(*keys), on=keys, how="left_semi")
-    untouched = stored.join(latest.select(*keys), on=keys, how="left_anti")
-    return untouched.unionByName(best(touched.unionByName(latest)))
+    rest = [o for o in others if o != order_col]
+    rows = batch if stored is None else stored.select(*keys, *others).unionByName(batch.select(*keys, *others))
+    best = rows.groupBy(*keys).agg(F.max(F.struct(order_col, *rest)).alias("__r"))
+    return best.select(*keys, *[F.col(f"__r.{c}").alias(c) for c in others])

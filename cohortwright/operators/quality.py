@@ -92,27 +92,32 @@ def patient_event_counts(spine: DataFrame, events: Mapping[str, DataFrame], key:
 def orphan_rows_audit(spine: DataFrame, events: Mapping[str, DataFrame], key: str) -> DataFrame:
     """Per event table: rows with a NULL key, rows and distinct keys unknown to the spine.
 
-    Each table is first reduced to (key, rows) with partial aggregation; only
-    those per-key counts meet the spine keys in an anti join.
+    All tables' keys are tagged and unioned, counted per (table, key) with
+    map-side partial aggregation, and only those per-key counts meet the
+    spine keys (a left join), so a heavy key never moves row by row.  Every
+    table gets a row, with 0 when nothing is wrong.
     """
-    spine_keys = spine.select(key).where(F.col(key).isNotNull()).distinct()
-    parts = []
-    for name, df in events.items():
-        per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-        nulls = per_key.where(F.col(key).isNull()).select(F.col("n").alias("null_n"))
-        unknown = per_key.where(F.col(key).isNotNull()).join(spine_keys, on=key, how="left_anti")
-        row = (
-            unknown.agg(F.sum("n").alias("u_rows"), F.count(F.lit(1)).alias("u_keys"))
-            .crossJoin(nulls.agg(F.sum("null_n").alias("null_rows")))
-            .select(
-                F.lit(name).alias("table_name"),
-                F.coalesce(F.col("null_rows"), F.lit(0)).cast("bigint").alias("null_key_rows"),
-                F.coalesce(F.col("u_rows"), F.lit(0)).cast("bigint").alias("unknown_key_rows"),
-                F.col("u_keys").cast("bigint").alias("unknown_keys"),
-            )
-        )
-        parts.append(row)
-    return reduce(DataFrame.unionAll, parts)
+    names = list(events)
+    tagged = reduce(
+        DataFrame.unionAll,
+        [df.select(F.lit(i).alias("__t"), F.col(key)) for i, df in enumerate(events.values())],
+    )
+    per_key = tagged.groupBy("__t", key).agg(F.count(F.lit(1)).alias("__n"))
+    known = spine.select(key).where(F.col(key).isNotNull()).distinct().withColumn("__known", F.lit(True))
+    marked = per_key.join(known, on=key, how="left")
+    unknown = F.col(key).isNotNull() & F.col("__known").isNull()
+    stats = marked.groupBy("__t").agg(
+        F.sum(F.when(F.col(key).isNull(), F.col("__n")).otherwise(F.lit(0))).alias("null_key_rows"),
+        F.sum(F.when(unknown, F.col("__n")).otherwise(F.lit(0))).alias("unknown_key_rows"),
+        F.count_if(unknown).alias("unknown_keys"),
+    )
+    spark = spine.sparkSession
+    all_tables = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "__t int, table_name string")
+    out = all_tables.join(stats, on="__t", how="left")
+    return out.select(
+        "table_name",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("null_key_rows", "unknown_key_rows", "unknown_keys")],
+    )
 
 
 def dedupe_rows(df: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortwright.functions.dates import parse_datetime_col
 from cohortwright.operators import approx, clean, joins, pivot, quality, reduce, validate
-from cohortwright.plans import incremental, presets, twins
+from cohortwright.plans import incremental, matching, presets, twins
 from cohortwright.plans.cohort import build_cohort as run_cohort
 from cohortwright.plans import cohort as cohort_plan
 from cohortwright.plans.cohort import checkpointed_reduction, cohort_frame
@@ -519,3 +519,9 @@ def synthetic_twin_cohort(spark: SparkSession, folder: str) -> DataFrame:
     params = twins.fit(cohort)
     cols = ["synthetic_id", *presets.COHORT_COLUMNS]
     return twins.generate(spark, params, TWIN_SEED).select(*cols)
+
+
+def nearest_twin_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cohort patient with the most similar other patient (exact nearest neighbour)."""
+    cohort = cohort_frame(spark, presets.hospital_cohort(folder))
+    return matching.nearest_twins(cohort, KEY)

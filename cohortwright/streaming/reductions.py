@@ -10,6 +10,8 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from functools import reduce
 
+from pyspark import StorageLevel
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -213,6 +215,9 @@ def cohort_rows(state: DataFrame) -> tuple[DataFrame, DataFrame]:
 # --- runners -------------------------------------------------------------------
 
 
+_STOP_MARK = "cohortwright-stop-requested"
+
+
 def run_keyed(
     state: DataFrame,
     store: KeyedTable,
@@ -225,34 +230,43 @@ def run_keyed(
     ``to_rows`` maps each micro-batch of updated state rows to (rows to
     upsert, keys to delete).  Each merge is tagged with the batch id, so a
     batch replayed after a stop is not applied twice.  ``stop_after_batches``
-    ends the run early (the next run resumes from the checkpoint).
+    stops the run right after that many merges, before Spark commits the
+    last batch (the hardest place to stop); the next run resumes from the
+    checkpoint.
     """
-    seen = {"n": 0}
+    seen = {"n": 0, "stopped": False}
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if to_rows is None:
-            updates, deletes = batch, None
-        else:
-            updates, deletes = to_rows(batch)
-        store.upsert(updates, deletes, tag=f"batch-{batch_id}")
+        # Run the micro-batch once, completely (every state partition commits),
+        # then merge from the persisted result - also when the merge is a replay
+        # that the tag check skips.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            batch.count()
+            if to_rows is None:
+                updates, deletes = batch, None
+            else:
+                updates, deletes = to_rows(batch)
+            store.upsert(updates, deletes, tag=f"batch-{batch_id}")
+        finally:
+            batch.unpersist()
         seen["n"] += 1
+        if stop_after_batches is not None and seen["n"] >= stop_after_batches:
+            seen["stopped"] = True
+            raise RuntimeError(f"{_STOP_MARK} after {seen['n']} batches")
 
-    writer = (
+    query = (
         state.writeStream.outputMode("update")
         .foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
     )
-    if stop_after_batches is None:
-        writer.trigger(availableNow=True).start().awaitTermination()
-        return
-    query = writer.trigger(processingTime="0 seconds").start()
     try:
-        while query.isActive and seen["n"] < stop_after_batches:
-            query.awaitTermination(0.2)
-            if not query.lastProgress and query.exception():
-                break
-    finally:
-        query.stop()
+        query.awaitTermination()
+    except StreamingQueryException:
+        if not seen["stopped"]:
+            raise
 
 
 def run_append(stream: DataFrame, path: str, checkpoint: str) -> None:

@@ -10,6 +10,7 @@ exactly once, across stops and restarts.
 
 from cohortwright.streaming.reductions import (
     cohort_state,
+    first_admission_rows,
     first_admission_state,
     lab_last_value_state,
     late_lab_daily_counts,
@@ -21,6 +22,7 @@ from cohortwright.streaming.reductions import (
 
 __all__ = [
     "cohort_state",
+    "first_admission_rows",
     "first_admission_state",
     "lab_last_value_state",
     "late_lab_daily_counts",

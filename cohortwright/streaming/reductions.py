@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,11 +59,20 @@ def medication_flag_state(drugs: DataFrame) -> DataFrame:
 
 
 def first_admission_state(admissions: DataFrame) -> DataFrame:
-    """Per patient: the admission with the earliest parsed date (unparseable last, ties by id)."""
+    """Per patient: the admission with the earliest parsed date (unparseable last, ties by id).
+
+    The state row holds the winning (missing, date, id) struct; use
+    :func:`first_admission_rows` to turn a batch of it into output rows.
+    """
     d = parse_datetime_col("admission_date")
     best = F.min(F.struct(d.isNull().alias("n"), d.alias("d"), F.col("admission_id").alias("id")))
-    agg = admissions.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(best.alias("__b"))
-    return agg.select(KEY, F.col("__b.id").alias("admission_id"), F.col("__b.d").alias("admission_date"))
+    return admissions.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(best.alias("first"))
+
+
+def first_admission_rows(state: DataFrame) -> tuple[DataFrame, None]:
+    """(pseudo_id, admission_id, admission_date) rows from first-admission state rows."""
+    rows = state.select(KEY, F.col("first.id").alias("admission_id"), F.col("first.d").alias("admission_date"))
+    return rows, None
 
 
 def _event_time(ntz: Column) -> Column:
@@ -237,19 +245,14 @@ def run_keyed(
     seen = {"n": 0, "stopped": False}
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        # Run the micro-batch once, completely (every state partition commits),
-        # then merge from the persisted result - also when the merge is a replay
-        # that the tag check skips.
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            batch.count()
-            if to_rows is None:
-                updates, deletes = batch, None
-            else:
-                updates, deletes = to_rows(batch)
-            store.upsert(updates, deletes, tag=f"batch-{batch_id}")
-        finally:
-            batch.unpersist()
+        tag = f"batch-{batch_id}"
+        if store.last_tag() == tag:
+            # A replay of a batch whose merge already landed: still run it, so
+            # every state partition commits, but do not merge it again.
+            batch.write.format("noop").mode("overwrite").save()
+        else:
+            updates, deletes = (batch, None) if to_rows is None else to_rows(batch)
+            store.upsert(updates, deletes, tag=tag)
         seen["n"] += 1
         if stop_after_batches is not None and seen["n"] >= stop_after_batches:
             seen["stopped"] = True

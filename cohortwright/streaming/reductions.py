@@ -162,17 +162,15 @@ def cohort_state(streams: Mapping[str, DataFrame], lab_code: str = "RKRE;BL") ->
         return F.when(src == F.lit(name), c)
 
     parsed = parse_datetime_col("admission_date")
-    first_of = lambda name: F.min(
-        only(
-            name,
-            F.struct(
-                F.col("contact_id").isNull().alias("cn"),
-                F.col("contact_id").alias("c"),
-                F.col("value").isNull().alias("vn"),
-                F.col("value").alias("v"),
-            ),
+
+    def first_of(name: str) -> Column:
+        row = F.struct(
+            F.col("contact_id").isNull().alias("cn"),
+            F.col("contact_id").alias("c"),
+            F.col("value").isNull().alias("vn"),
+            F.col("value").alias("v"),
         )
-    )
+        return F.min(only(name, row))
     return rows.groupBy(KEY).agg(
         F.max(only("patients", F.struct("birth_year", "sex", "death_date"))).alias("spine"),
         F.min(

@@ -6,7 +6,6 @@ import datetime as dt
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from cohortwright.functions import ACE_INHIBITOR_ATC, BETA_BLOCKER_ATC, parse_datetime_col
 from cohortwright.functions.flags import code_flag, smoker_flag, text_contains_flag
@@ -93,4 +92,3 @@ def test_diff_years_calendar(spark):
     )
     got = df.select(diff_years_col(df, "a", "b"), diff_years_col(df, "y", "b")).collect()
     assert [tuple(r) for r in got] == [(1, 15), (-1, None)]
-    assert F is not None

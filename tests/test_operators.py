@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import math
-
 import pytest
-from pyspark.sql import functions as F
 
 from cohortwright.operators import clean, joins, pivot, quality, reduce
 from cohortwright.plans.spec import Step, apply_step
@@ -192,4 +189,3 @@ def test_missingness(spark):
     assert out == {"a": (1, 2, 0.5), "b": (1, 2, 0.5)}
     empty = quality.missingness(df.where("false"), "k").collect()
     assert all(r["share"] is None for r in empty)
-    assert math.isfinite(1.0) and F is not None

@@ -31,7 +31,10 @@ def test_twins_follow_the_cohort(spark):
     syn = twins.generate(spark, params, seed=5)
     assert syn.count() == real.count()
     key = twins.stratum_key()
-    by = lambda df: dict(df.groupBy(key.alias("s")).count().collect())
+
+    def by(df):
+        return dict(df.groupBy(key.alias("s")).count().collect())
+
     assert by(real) == by(syn)
     r = real.agg(*[F.avg(c).alias(c) for c in ("age", "bmi", "systolic")]).first()
     s = syn.agg(*[F.avg(c).alias(c) for c in ("age", "bmi", "systolic")]).first()

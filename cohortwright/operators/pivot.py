@@ -102,6 +102,33 @@ def pivot(
     return rows.groupBy(key).agg(*aggs)
 
 
+def pivot_many(
+    df: DataFrame,
+    key: str,
+    code_col: str,
+    value_col: str,
+    aliases: Mapping,
+    hows: Sequence[str],
+    order_col: str | None = "seq",
+) -> DataFrame:
+    """Several pivots in one aggregation: a column ``<alias>_<how>`` per code and aggregate.
+
+    Same rules per cell as :func:`pivot`; one scan and one shuffle whatever
+    the number of codes and aggregates.
+    """
+    for how in hows:
+        if how not in PIVOT_AGGREGATES:
+            raise ValueError(f"unknown pivot aggregate {how!r}; use one of {PIVOT_AGGREGATES}")
+    typed = dict(zip(_codes_in_type(df, code_col, list(aliases)), aliases.values()))
+    rows = filter_codes(df, code_col, list(typed)).where(F.col(key).isNotNull())
+    aggs = [
+        _cell(how, code_col, code, value_col, order_col).alias(f"{alias}_{how}")
+        for code, alias in typed.items()
+        for how in hows
+    ]
+    return rows.groupBy(key).agg(*aggs)
+
+
 def repeat_measure_audit(
     df: DataFrame, key: str, code_col: str, value_col: str, codes: Sequence, more_than: int = 2
 ) -> DataFrame:

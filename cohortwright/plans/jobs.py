@@ -525,3 +525,18 @@ def nearest_twin_match(spark: SparkSession, folder: str) -> DataFrame:
     """Every cohort patient with the most similar other patient (exact nearest neighbour)."""
     cohort = cohort_frame(spark, presets.hospital_cohort(folder))
     return matching.nearest_twins(cohort, KEY)
+
+
+LAB_SUMMARY_HOWS = ("count", "mean", "min", "max", "last")
+
+
+def lab_summary_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Per patient and lab test: count, mean, min, max and last usable value, in one pass.
+
+    Covers blood creatinine and the ten other tests of the lab panel, for
+    feature tables wider than last values alone.  Counts and last values use
+    every non-missing value (infinity included); mean, min and max use finite
+    values only.
+    """
+    aliases = {**presets.CREATININE, **presets.LAB_PANEL}
+    return pivot.pivot_many(_labs(spark, folder), KEY, "lab_code", "lab_value", aliases, LAB_SUMMARY_HOWS)

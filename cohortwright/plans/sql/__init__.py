@@ -3,7 +3,8 @@
 Each ``<job>.sql`` file beside this module computes the same rows as the job
 of that name in :mod:`cohortwright.plans.jobs`, over the tables registered as
 views under their own names.  The tests compare the two.  ``{parse:<expr>}``
-placeholders expand to the strict date-text rule, ``{ace_codes}`` and
+placeholders expand to the strict date-text rule, ``{include:<name>}`` to
+another file's query as a subquery, ``{ace_codes}`` and
 ``{beta_codes}`` to the drug code lists.
 """
 
@@ -32,9 +33,21 @@ def _expand(sql: str) -> str:
     return re.sub(r"\{parse:([^}]*)\}", lambda m: _PARSE.format(x=m.group(1)), sql)
 
 
+def _texts() -> dict[str, str]:
+    return {
+        f.name[:-4]: f.read_text(encoding="utf-8")
+        for f in resources.files(__package__).iterdir()
+        if f.name.endswith(".sql")
+    }
+
+
 def oracle_queries() -> dict[str, str]:
-    out = {}
-    for f in sorted(resources.files(__package__).iterdir(), key=lambda p: p.name):
-        if f.name.endswith(".sql"):
-            out[f.name[:-4]] = _expand(f.read_text(encoding="utf-8"))
-    return out
+    """Every job's reference SQL, with ``{include:<name>}`` replaced by that file's query."""
+    texts = _texts()
+
+    def inline(sql: str, depth: int = 0) -> str:
+        if depth > 5:
+            raise ValueError("includes nested too deep")
+        return re.sub(r"\{include:([a-z_]+)\}", lambda m: "(" + inline(texts[m.group(1)], depth + 1) + ")", sql)
+
+    return {name: _expand(inline(sql)) for name, sql in sorted(texts.items())}

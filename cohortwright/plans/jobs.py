@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -31,6 +32,7 @@ from cohortwright.sources import sinks
 from cohortwright.sources.keyed import KeyedTable
 
 KEY = presets.KEY
+log = logging.getLogger(__name__)
 
 
 def _t(spark: SparkSession, folder: str, name: str, cols=None) -> DataFrame:
@@ -251,9 +253,20 @@ LAB_WIDE_CODES = {
 
 
 def lab_wide_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Last value of five tests per patient, written as Parquet and read back."""
-    wide = pivot.pivot(_labs(spark, folder), KEY, "lab_code", "lab_value", LAB_WIDE_CODES)
-    out = sinks.sink_parquet(wide, new_run_dir(spark, "lab_wide_table"))
+    """Last value of five tests per patient, written as Parquet and read back.
+
+    Beside the wide table the job writes (and logs) the repeat-measure report:
+    the number of (patient, code) cells holding more than two values, the
+    cells where "last value" hides earlier measurements.
+    """
+    labs = _labs(spark, folder)
+    run = new_run_dir(spark, "lab_wide_table")
+    wide = pivot.pivot(labs, KEY, "lab_code", "lab_value", LAB_WIDE_CODES)
+    report = pivot.repeat_measure_audit(labs, KEY, "lab_code", "lab_value", list(LAB_WIDE_CODES))
+    report_path = sinks.sink_parquet(report.coalesce(1), f"{run}/repeat_report")
+    cells = spark.read.parquet(report_path).first()["cells"]
+    log.info("lab_wide_table: %s (patient, code) cells hold more than two values", cells)
+    out = sinks.sink_parquet(wide, f"{run}/wide")
     return spark.read.parquet(out)
 
 

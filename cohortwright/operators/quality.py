@@ -47,6 +47,11 @@ def assert_unique_keys(tables: Mapping[str, DataFrame], key: str) -> None:
         raise DuplicateKeyError(f"table {hit[0]['table_name']} holds key {key} more than once")
 
 
+def preview(df: DataFrame, order_by: Sequence[str], n: int = 20) -> DataFrame:
+    """The first ``n`` rows in a stable order (ascending, nulls last); a top-k, not a full sort."""
+    return df.orderBy(*[F.col(c).asc_nulls_last() for c in order_by]).limit(n)
+
+
 def table_shape(stages: Mapping[str, DataFrame]) -> DataFrame:
     """One row per stage: ``rows`` (exact copies included) and ``columns``."""
     parts = [

@@ -126,10 +126,7 @@ def scan_parquet(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview(spark: SparkSession, folder: str) -> DataFrame:
     """First 20 admission rows in a stable order (a top-k, not a full sort)."""
-    df = _t(spark, folder, "admission_log")
-    return df.orderBy(
-        F.col(KEY).asc_nulls_last(), F.col("admission_id").asc_nulls_last(), F.col("admission_date").asc_nulls_last()
-    ).limit(20)
+    return quality.preview(_t(spark, folder, "admission_log"), [KEY, "admission_id", "admission_date"], 20)
 
 
 # --- reductions ---------------------------------------------------------------

@@ -77,6 +77,66 @@ class CohortSpec:
     derive: tuple[Step, ...] = ()
     final_cols: tuple[str, ...] = ()
 
+    def to_dict(self) -> dict:
+        """Plain data (JSON-ready), paths included."""
+
+        def table(t: TableSpec) -> dict:
+            return {**t.to_dict(), "path": t.path}
+
+        return {
+            "name": self.name,
+            "key": self.key,
+            "spine": table(self.spine),
+            "tables": [table(t) for t in self.tables],
+            "derive": [s.to_dict() for s in self.derive],
+            "final_cols": list(self.final_cols),
+        }
+
+
+def _step(d: Mapping) -> Step:
+    if "op" not in d:
+        raise ValueError(f"a step needs an 'op': {d!r}")
+    args = {k: ([_step(b) for b in v] if k == "branches" else v) for k, v in dict(d.get("args", {})).items()}
+    return Step(d["op"], args)
+
+
+def table_spec_from_dict(d: Mapping, key: str | None = None) -> TableSpec:
+    """A :class:`TableSpec` from plain data: name, path, key, columns, steps, helpers."""
+    missing = [f for f in ("name", "path", "columns") if f not in d]
+    if missing:
+        raise ValueError(f"table spec lacks {', '.join(missing)}")
+    return TableSpec(
+        name=d["name"],
+        path=d["path"],
+        key=d.get("key", key),
+        columns=tuple(d["columns"]),
+        steps=tuple(_step(s) for s in d.get("steps", ())),
+        helpers=tuple(d.get("helpers", ())),
+    )
+
+
+def cohort_spec_from_dict(d: Mapping) -> CohortSpec:
+    """A :class:`CohortSpec` from plain data, e.g. ``json.load`` of a job file.
+
+    Unknown step names are reported when the step runs, as for specs built
+    in code.
+    """
+    key = d["key"]
+    return CohortSpec(
+        name=d.get("name", "cohort"),
+        key=key,
+        spine=table_spec_from_dict(d["spine"], key),
+        tables=tuple(table_spec_from_dict(t, key) for t in d.get("tables", ())),
+        derive=tuple(_step(s) for s in d.get("derive", ())),
+        final_cols=tuple(d.get("final_cols", ())),
+    )
+
+
+def load_cohort_spec(path: str) -> CohortSpec:
+    """Read a cohort specification from a JSON file."""
+    with open(path, encoding="utf-8") as f:
+        return cohort_spec_from_dict(json.load(f))
+
 
 def fingerprint(obj: Mapping, *extra: object) -> str:
     """Stable hash of a specification (and optional input identity)."""

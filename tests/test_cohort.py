@@ -105,3 +105,16 @@ def test_unknown_step_is_an_error(spark, hand_worked):
                      (Step("flag_smoker", {"answer_col": "nope"}),))
     with pytest.raises(ValueError, match="nope"):
         reduce_table(spark, spec)
+
+
+def test_spec_round_trips_through_json(spark, hand_worked, tmp_path):
+    import json
+
+    from cohortwright.plans.spec import load_cohort_spec
+
+    spec = presets.hospital_cohort(hand_worked)
+    path = tmp_path / "cohort.json"
+    path.write_text(json.dumps(spec.to_dict()))
+    loaded = load_cohort_spec(str(path))
+    assert loaded == spec
+    assert_same_rows(rows_of(cohort_frame(spark, loaded)), HAND_WORKED_COHORT)

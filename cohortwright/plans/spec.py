@@ -132,10 +132,22 @@ def cohort_spec_from_dict(d: Mapping) -> CohortSpec:
     )
 
 
-def load_cohort_spec(path: str) -> CohortSpec:
-    """Read a cohort specification from a JSON file."""
+def load_cohort_spec(path: str, folder: str | None = None) -> CohortSpec:
+    """Read a cohort specification from a JSON file.
+
+    ``{folder}`` in table paths is replaced by ``folder`` when given, so one
+    file serves several copies of the same tables.
+    """
     with open(path, encoding="utf-8") as f:
-        return cohort_spec_from_dict(json.load(f))
+        d = json.load(f)
+    if folder is not None:
+        base = folder.rstrip("/")
+
+        def fix(t: dict) -> dict:
+            return {**t, "path": t["path"].replace("{folder}", base)}
+
+        d = {**d, "spine": fix(d["spine"]), "tables": [fix(t) for t in d.get("tables", ())]}
+    return cohort_spec_from_dict(d)
 
 
 def fingerprint(obj: Mapping, *extra: object) -> str:

@@ -118,3 +118,12 @@ def test_spec_round_trips_through_json(spark, hand_worked, tmp_path):
     loaded = load_cohort_spec(str(path))
     assert loaded == spec
     assert_same_rows(rows_of(cohort_frame(spark, loaded)), HAND_WORKED_COHORT)
+
+
+def test_bundled_json_spec_equals_preset(hand_worked):
+    from importlib import resources
+
+    from cohortwright.plans.spec import load_cohort_spec
+
+    path = resources.files("cohortwright.plans") / "hospital_cohort.json"
+    assert load_cohort_spec(str(path), hand_worked) == presets.hospital_cohort(hand_worked)

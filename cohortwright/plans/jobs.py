@@ -550,3 +550,32 @@ def lab_summary_features(spark: SparkSession, folder: str) -> DataFrame:
     """
     aliases = {**presets.CREATININE, **presets.LAB_PANEL}
     return pivot.pivot_many(_labs(spark, folder), KEY, "lab_code", "lab_value", aliases, LAB_SUMMARY_HOWS)
+
+
+def readmission_within_30d(spark: SparkSession, folder: str) -> DataFrame:
+    """Per patient with a parseable admission: first and next admission, readmitted within 30 days.
+
+    Admissions are ordered by parsed date, then admission_id; the next
+    admission is the earliest one after the first in that order (it may fall
+    on the same day); exact copies of an admission row are one admission.
+    Two hash aggregations on the key and one join; rows
+    unknown to the patient spine are ignored.
+    """
+    adm = _t(spark, folder, "admission_log", [KEY, "admission_id", "admission_date"]).select(
+        KEY, "admission_id", parse_datetime_col("admission_date").alias("d")
+    )
+    adm = adm.where(F.col("d").isNotNull()).join(_spine(spark, folder, []), KEY, "left_semi")
+    first = adm.groupBy(KEY).agg(F.min(F.struct("d", "admission_id")).alias("__f"))
+    later = (
+        adm.join(first, KEY)
+        .where(F.struct("d", "admission_id") > F.col("__f"))
+        .groupBy(KEY)
+        .agg(F.min("d").alias("next_admission"))
+    )
+    out = first.join(later, KEY, "left").select(
+        KEY,
+        F.col("__f.d").alias("first_admission"),
+        "next_admission",
+    )
+    within = F.col("next_admission") <= F.col("first_admission") + F.expr("INTERVAL 30 DAYS")
+    return out.withColumn("readmitted_30d", F.when(within, 1).otherwise(0).cast("int"))

@@ -18,11 +18,11 @@ The search is exact and never builds all pairs of a group:
 2. most other patients have a location within one fine cell width among
    the 27 fine cells around them; the best of those is then provably the
    nearest (anything outside is farther than one cell width);
-3. the rest descend a grid pyramid (cells shrink four-fold per
-   level) from cells that span the whole group down to fine cells.  Each non-empty cell carries two real
-   locations (its smallest and largest representative id), so the distance
-   to one that is not the patient itself is an upper bound ``U`` on the
-   nearest distance.  A cell is kept only while the distance from the
+3. the rest descend a grid pyramid, cells shrinking four-fold per level,
+   from cells that span the whole group down to fine cells.  Each non-empty
+   cell carries two real locations (its smallest and largest representative
+   id), so the distance to one that is not the patient itself is an upper
+   bound ``U`` on the nearest distance.  A cell is kept only while the distance from the
    patient to the cell's box is at most ``U``, and only kept cells' children
    are looked at on the next level.  The cell holding the nearest location
    always survives (its box is no farther than the nearest distance, which

@@ -8,7 +8,8 @@ Spark plan per stage:
    Parquet checkpoint, named by table and a fingerprint of its specification
    and input files; a later run loads a complete matching checkpoint instead
    of recomputing;
-2. one Spark job checks that every reduced table holds each key once;
+2. one Spark job checks that every newly reduced table holds each key once
+   (a reused checkpoint keeps the record of its passed check);
 3. the reduced tables are left-joined to the spine in declared order, the
    derivation steps run, the final columns are selected, and the cohort is
    written as a new version of the output folder.
@@ -64,11 +65,20 @@ def table_fingerprint(spark: SparkSession, spec: TableSpec) -> str:
     return fingerprint(spec.to_dict(), file_listing(spark, spec.path))
 
 
+UNIQUE_MARKER = "_KEYS_UNIQUE"
+
+
 @dataclass
 class CheckpointResult:
     table: str
     path: str
     reused: bool
+    base: str = ""
+
+    def keys_checked(self, spark: SparkSession) -> bool:
+        """Whether this checkpoint already passed the one-row-per-key check."""
+        marker = f"{self.base}/{UNIQUE_MARKER}"
+        return bool(self.base) and path_exists(spark, marker) and read_text(spark, marker).strip() == self.path
 
 
 def checkpointed_reduction(
@@ -88,11 +98,11 @@ def checkpointed_reduction(
     if path_exists(spark, marker):
         info = json.loads(read_text(spark, marker))
         if info.get("fingerprint") == fp and path_exists(spark, info["path"]):
-            return spark.read.parquet(info["path"]), CheckpointResult(spec.name, info["path"], True)
+            return spark.read.parquet(info["path"]), CheckpointResult(spec.name, info["path"], True, base)
     attempt = f"{base}/attempt-{uuid.uuid4().hex[:12]}"
     reduce_table(spark, spec).write.mode("errorifexists").parquet(attempt)
     write_text(spark, marker, json.dumps({"fingerprint": fp, "path": attempt, "table": spec.name}))
-    return spark.read.parquet(attempt), CheckpointResult(spec.name, attempt, False)
+    return spark.read.parquet(attempt), CheckpointResult(spec.name, attempt, False, base)
 
 
 def derive_features(joined: DataFrame, spec: CohortSpec) -> DataFrame:
@@ -125,7 +135,12 @@ def build_cohort(spark: SparkSession, spec: CohortSpec, workdir: str, parallel_t
         done = list(pool.map(lambda t: checkpointed_reduction(spark, t, root), specs))
     reduced = {t.name: df for t, (df, _) in zip(specs, done)}
     results = [res for _, res in done]
-    assert_unique_keys(reduced, spec.key)
+    # Only checkpoints that have not passed the key check before are checked
+    # (one Spark job for all of them); a pass is recorded beside each one.
+    unchecked = [r for r in results if not r.keys_checked(spark)]
+    assert_unique_keys({r.table: reduced[r.table] for r in unchecked}, spec.key)
+    for r in unchecked:
+        write_text(spark, f"{r.base}/{UNIQUE_MARKER}", r.path)
     spine = reduced[spec.spine.name]
     joined = join_reduced(spine, [reduced[t.name] for t in spec.tables], spec.key)
     cohort = select_final(derive_features(joined, spec), spec.key, spec.final_cols)

@@ -50,8 +50,9 @@ def test_resume_reuses_and_rebuilds(spark, hand_worked, tmp_path):
     work = str(tmp_path / "work")
     first = build_cohort(spark, spec, work)
     assert not any(r.reused for r in first.checkpoints)
+    assert all(r.keys_checked(spark) for r in first.checkpoints)
     again = build_cohort(spark, spec, work)
-    assert all(r.reused for r in again.checkpoints)
+    assert all(r.reused and r.keys_checked(spark) for r in again.checkpoints)
     assert_same_rows(rows_of(spark.read.parquet(again.output)), HAND_WORKED_COHORT)
 
     # A partial checkpoint (an attempt with no completion marker) is never loaded.

@@ -1,10 +1,19 @@
-"""Readers and writers: Parquet, CSV, Arrow IPC, JDBC, and versioned outputs."""
+"""Readers and writers: Parquet, CSV, Arrow IPC, JDBC, versioned outputs, keyed tables."""
 
+from cohortwright.sources.arrow_ipc import scan_arrow_ipc
+from cohortwright.sources.csv import scan_csv
+from cohortwright.sources.jdbc import scan_sql
+from cohortwright.sources.keyed import KeyedTable, merge_keep_largest
 from cohortwright.sources.parquet import nan_to_null, scan_parquet, scan_table
-from cohortwright.sources.schemas import HOSPITAL_SCHEMAS, EVENT_TABLES, SPINE_TABLE
+from cohortwright.sources.schemas import EVENT_TABLES, HOSPITAL_SCHEMAS, SPINE_TABLE
 from cohortwright.sources.sinks import latest_version, read_latest, sink_parquet
 
 __all__ = [
+    "scan_arrow_ipc",
+    "scan_csv",
+    "scan_sql",
+    "KeyedTable",
+    "merge_keep_largest",
     "nan_to_null",
     "scan_parquet",
     "scan_table",

@@ -14,6 +14,7 @@ from cohortwright.streaming.reductions import (
     first_admission_state,
     lab_last_value_state,
     late_lab_daily_counts,
+    late_lab_daily_rows,
     medication_flag_state,
     read_stream,
     run_append,
@@ -26,6 +27,7 @@ __all__ = [
     "first_admission_state",
     "lab_last_value_state",
     "late_lab_daily_counts",
+    "late_lab_daily_rows",
     "medication_flag_state",
     "read_stream",
     "run_append",

@@ -81,26 +81,46 @@ def _event_time(ntz: Column) -> Column:
     return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, ntz))
 
 
-def late_lab_daily_counts(labs: DataFrame, max_delay_s: int = 7 * 24 * 3600) -> DataFrame:
-    """Daily results and mean finite value per lab code; results later than the limit never count.
+LATE_COUNT_KEYS = ["collect_date", "lab_code", "event_day"]
+
 
-    A day is final once the watermark (latest collection time seen minus the
-    limit) passes its end: a counted result is collected at most
-    ``max_delay_s`` before it arrives, so nothing counted can still arrive
-    for that day.  Emitted in append mode, once per day and code.
+def late_lab_daily_counts(labs: DataFrame, max_delay_s: int = 7 * 24 * 3600) -> DataFrame:
+    """Daily lab counts per collection date and code; results later than the limit never count.
+
+    State rows are keyed by (collect_date, lab_code, event_day), where the
+    event time is the earlier of collection and arrival.  Arriving in
+    arrival order, a counted result has an event time no earlier than the
+    latest arrival so far minus the limit, which is exactly the watermark, so
+    nothing counted is ever dropped; and once the watermark passes an event
+    day no counted row can still land in it, so Spark finalises that state.
+    This holds even for a result stamped as collected after it arrived.
+    Rows carry sums and counts; :func:`late_lab_daily_rows` combines the
+    parts of a collection date into results and mean_value.
     """
     delay = F.timestamp_diff("MICROSECOND", F.col("collected_at"), F.col("received_at"))
     counted = labs.where(F.col("collected_at").isNotNull() & (delay <= F.lit(max_delay_s * 1_000_000)))
-    ev = counted.withColumn("__ev", _event_time(F.col("collected_at")))
+    ev = counted.withColumn("__ev", _event_time(F.least(F.col("collected_at"), F.col("received_at"))))
+    finite = F.when(is_finite("lab_value"), F.col("lab_value"))
     agg = (
         ev.withWatermark("__ev", f"{max_delay_s} seconds")
         .groupBy(F.window("__ev", "1 day"), F.to_date("collected_at").alias("collect_date"), "lab_code")
         .agg(
             F.count(F.lit(1)).alias("results"),
-            F.avg(F.when(is_finite("lab_value"), F.col("lab_value"))).alias("mean_value"),
+            F.count(finite).alias("finite_n"),
+            F.sum(finite).alias("finite_sum"),
         )
     )
-    return agg.select("collect_date", "lab_code", "results", "mean_value")
+    return agg.select(
+        "collect_date", "lab_code", F.col("window.start").alias("event_day"), "results", "finite_n", "finite_sum"
+    )
+
+
+def late_lab_daily_rows(parts: DataFrame) -> DataFrame:
+    """(collect_date, lab_code, results, mean_value) from the stored state parts."""
+    return parts.groupBy("collect_date", "lab_code").agg(
+        F.sum("results").alias("results"),
+        (F.sum("finite_sum") / F.sum("finite_n")).alias("mean_value"),
+    )
 
 
 # --- the cohort as one streaming aggregation --------------------------------

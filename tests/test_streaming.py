@@ -66,9 +66,11 @@ def test_last_value_stream_survives_crash_and_restart(spark, tmp_path):
 
 def test_late_counts_stream(spark, tmp_path):
     rows = _lab_rows(seed=5)
+    # Made-up rows stamped as collected after they arrived, early in the feed.
+    rows += [(1, 10_000 + i, "HB;BL", 3.0, T0 + dt.timedelta(days=30), T0 + dt.timedelta(hours=i)) for i in range(3)]
     src = str(tmp_path / "in")
     _land(spark, rows, src, 5, by=lambda r: r[5])
-    store = KeyedTable(spark, str(tmp_path / "out"), ["collect_date", "lab_code"])
+    store = KeyedTable(spark, str(tmp_path / "out"), R.LATE_COUNT_KEYS)
     R.run_keyed(R.late_lab_daily_counts(R.read_stream(spark, src, "lab_results", 1)), store, str(tmp_path / "ck"))
     counted = [r for r in rows if r[4] is not None and (r[5] - r[4]) <= dt.timedelta(days=7)]
     expected = {}
@@ -79,7 +81,7 @@ def test_late_counts_stream(spark, tmp_path):
         ok = v is not None and v == v and abs(v) != float("inf")
         expected[k] = (n + 1, vals + ([v] if ok else []))
     exp_rows = [(k[0], k[1], n, (sum(v) / len(v)) if v else None) for k, (n, v) in expected.items()]
-    assert_same_rows(rows_of(store.read().select("collect_date", "lab_code", "results", "mean_value")), exp_rows)
+    assert_same_rows(rows_of(R.late_lab_daily_rows(store.read())), exp_rows)
 
 
 def test_cohort_stream_equals_batch(spark, tmp_path):

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwright.functions.dates import parse_datetime_col
+from cohortwright.functions.values import is_finite
 from cohortwright.operators import approx, clean, joins, pivot, quality, reduce, validate
 from cohortwright.plans import incremental, matching, presets, twins
 from cohortwright.plans.cohort import build_cohort as run_cohort
@@ -579,3 +580,20 @@ def readmission_within_30d(spark: SparkSession, folder: str) -> DataFrame:
     )
     within = F.col("next_admission") <= F.col("first_admission") + F.expr("INTERVAL 30 DAYS")
     return out.withColumn("readmitted_30d", F.when(within, 1).otherwise(0).cast("int"))
+
+
+def lab_trend_slope(spark: SparkSession, folder: str) -> DataFrame:
+    """Per patient and lab test: least-squares slope of finite values per day of collection time.
+
+    Uses finite values with a known collection time; exact copies count as
+    stored.  The slope is NULL when all values share one collection time.
+    One hash aggregation on (patient, code).
+    """
+    labs = _t(spark, folder, "lab_results", [KEY, "lab_code", "lab_value", "collected_at"])
+    epoch = F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    days = F.timestamp_diff("MICROSECOND", epoch, F.col("collected_at")) / F.lit(86_400_000_000.0)
+    rows = labs.where(F.col(KEY).isNotNull() & F.col("collected_at").isNotNull() & is_finite("lab_value"))
+    return rows.groupBy(KEY, "lab_code").agg(
+        F.count(F.lit(1)).alias("n_values"),
+        F.regr_slope(F.col("lab_value"), days).alias("slope_per_day"),
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwright.llm import html_text, licenses, mixing, neighbours, quality, token_counts, toxicity
+from cohortwright.llm import copies, html_text, licenses, mixing, neighbours, quality, token_counts, toxicity
 from cohortwright.llm.learn import is_held_out
 
 
@@ -78,3 +78,8 @@ def target_mix(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's license notices."""
     return licenses.find_licenses(_table(spark, folder, "documents"))
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies: three-word shingles, Jaccard similarity 0.9."""
+    return copies.find_copies(_table(spark, folder, "documents"), 3, 0.9)

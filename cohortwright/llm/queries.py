@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwright.llm import copies, html_text, licenses, mixing, neighbours, quality, token_counts, toxicity
+from cohortwright.llm import (
+    copies,
+    decontaminate,
+    html_text,
+    licenses,
+    mixing,
+    neighbours,
+    passages,
+    quality,
+    token_counts,
+    toxicity,
+)
 from cohortwright.llm.learn import is_held_out
 
 
@@ -83,3 +94,13 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies: three-word shingles, Jaccard similarity 0.9."""
     return copies.find_copies(_table(spark, folder, "documents"), 3, 0.9)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item that a document holds."""
+    return decontaminate.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of 50 words or more that a shorter document holds, too."""
+    return passages.find_passages(_table(spark, folder, "documents"))

@@ -9,8 +9,8 @@ always stands for the same one in the text.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwright.llm.tables import saved
-from cohortwright.llm.words import mix, word_hashes
+from cohortwright.llm.words import code_points, mix, shingle_hashes, span_hashes
 
 #: Template words of a window, and how many of them must be words.
 WINDOW, MIN_WORDS = 8, 5
@@ -36,49 +36,82 @@ NUMBER_WORDS = frozenset(
 )
 #: Bits of the benchmark filter: 4 MB of flags, however long the benchmark is.
 FILTER_BITS = 22
-_TOKEN = re.compile(r"\d+(?:[.,:/]\d+)*|[^\W\d_]+|[.!?\n]")
+NUMBER, UNIT, NAME = np.arange(1, 4, dtype=np.uint64)
 _HIT = "hash long, at int, slots array<long>"
 
 
-def template(text: str | None) -> tuple[list[str], list[str]]:
-    """The text's template words, and the word behind each placeholder ('' for others)."""
-    words, slots, opening = [], [], True
-    for token in _TOKEN.findall(text or ""):
-        if token in ".!?\n":
-            opening = True
-            continue
-        lower = token.lower()
-        if token[0].isdigit() or lower in NUMBER_WORDS:
-            kind = "<number>"
-        elif lower in UNITS:
-            kind = "<unit>"
-        elif not opening and token[0].isupper() and token[1:].islower():
-            kind = "<name>"
-        else:
-            kind = ""
-        words.append(kind or lower)
-        slots.append(lower if kind else "")
-        opening = False
-    return words, slots
-
-
-def windows(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hashes, positions, slot values) of the template windows with enough words."""
+@lru_cache(maxsize=1)
+def _letters() -> tuple[np.ndarray, np.ndarray]:
+    """By code point: its kind, and a random number that is the same for both cases.
+
+    Kinds: 1 lower case, 2 upper case, 3 digit, 4 sentence end, 5 sign within a number.
+    """
+    kinds, lower = np.zeros(0x110000, np.int8), np.arange(0x110000, dtype=np.uint64)
+    for c in range(0x10000):
+        char = chr(c)
+        if char.isalpha():
+            kinds[c] = 2 if char.isupper() else 1
+            lower[c] = ord(char.lower()[0])
+        elif char.isdigit():
+            kinds[c] = 3
+        elif char in ".!?\n,:/":
+            kinds[c] = 5 if char in ",:/" else 4
+    return kinds, mix(lower)
+
+
+@lru_cache(maxsize=1)
+def _listed() -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the listed words in order, and what each is."""
+    kinds = {template(w, plain=True)[0][0]: kind for words, kind in ((UNITS, UNIT), (NUMBER_WORDS, NUMBER)) for w in words}
+    hashes = np.sort(np.array(list(kinds), np.uint64))
+    return hashes, np.array([kinds[h] for h in hashes], np.uint64)
+
+
+def template(text: str | None, plain: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """(template words, slot values) of the text, as hashes.
+
+    Numbers, units and names are NUMBER, UNIT and NAME in the first and their own word in
+    the second, which is 0 for all others. A name is a capitalised word within a sentence.
+    ``plain`` leaves every word as it is.
+    """
+    if not text:
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    points = code_points(text)
+    kinds, values = (table[points] for table in _letters())
+    digit = np.concatenate([[False], kinds == 3, [False]])
+    digit[1:-1] |= digit[:-2] & digit[2:] & ((points == 46) | (kinds == 5))
+    letter = np.concatenate([[False], (kinds == 1) | (kinds == 2), [False]])
+    starts = np.flatnonzero((digit[1:] & ~digit[:-1]) | (letter[1:] & ~letter[:-1]))
+    ends = np.flatnonzero((digit[:-1] & ~digit[1:]) | (letter[:-1] & ~letter[1:]))
+    if not len(starts):
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    words = span_hashes(values, starts, ends)
+    if plain:
+        return words, np.zeros(len(words), np.uint64)
+    stops = np.append(0, np.cumsum(kinds == 4))
+    opening = np.append(True, stops[starts[1:]] > stops[ends[:-1]])
+    second = kinds[np.minimum(starts + 1, len(kinds) - 1)]
+    slots = np.where((kinds[starts] == 2) & (second == 1) & (ends - starts > 1) & ~opening, NAME, np.uint64(0))
+    listed, meanings = _listed()
+    at = np.minimum(np.searchsorted(listed, words), len(listed) - 1)
+    slots = np.where(listed[at] == words, meanings[at], slots)
+    slots[digit[starts + 1]] = NUMBER
+    return np.where(slots > 0, slots, words), np.where(slots > 0, words, np.uint64(0))
+
+
+def windows(text: str | None, flags: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hashes, positions, slot values) of the template windows with enough words.
+
+    With ``flags``, only of those whose first bits are flagged.
+    """
     words, slots = template(text)
     if len(words) < WINDOW:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, WINDOW), np.int64)
-    hashes = word_hashes(" ".join(words))
-    filled = np.array([bool(s) for s in slots])
-    values = np.zeros(len(words), np.uint64)
-    if filled.any():
-        values[filled] = word_hashes(" ".join(s for s in slots if s))
-    n = len(words) - WINDOW + 1
-    joined = hashes[:n].copy()
-    for k in range(1, WINDOW):
-        joined = mix(joined * np.uint64(31) + hashes[k : k + n])
-    n_slots = np.convolve(filled, np.ones(WINDOW, int), "valid")
-    at = np.flatnonzero(n_slots <= WINDOW - MIN_WORDS)
-    return joined[at].view(np.int64), at, values[at[:, None] + np.arange(WINDOW)].view(np.int64)
+    hashes = shingle_hashes(words, WINDOW)
+    filled = np.append(0, np.cumsum(slots > 0))
+    enough = filled[WINDOW:] - filled[:-WINDOW] <= WINDOW - MIN_WORDS
+    at = np.flatnonzero(enough if flags is None else enough & flags[hashes >> np.uint64(64 - FILTER_BITS)])
+    return hashes[at].view(np.int64), at, slots[at[:, None] + np.arange(WINDOW)].view(np.int64)
 
 
 def _window_table(table: DataFrame, key: str, flags=None) -> DataFrame:
@@ -90,14 +123,12 @@ def _window_table(table: DataFrame, key: str, flags=None) -> DataFrame:
                 part = batch.iloc[start : start + 500]
                 rows = []
                 for key_value, text in zip(part[key], part["text"], strict=True):
-                    hashes, at, slots = windows(text)
-                    if flags is not None:
-                        held = flags.value[hashes.view(np.uint64) >> np.uint64(64 - FILTER_BITS)]
-                        hashes, at, slots = hashes[held], at[held], slots[held]
-                    rows.append(pd.DataFrame({key: key_value, "hash": hashes, "at": at, "slots": list(slots)}))
-                rows = [r for r in rows if len(r)]
+                    found = windows(text, flags and flags.value)
+                    if len(found[0]):
+                        rows.append((np.full(len(found[0]), key_value), *found))
                 if rows:
-                    yield pd.concat(rows)
+                    keys, hashes, at, slots = (np.concatenate(x) for x in zip(*rows, strict=True))
+                    yield pd.DataFrame({key: keys, "hash": hashes, "at": at, "slots": list(slots)})
 
     return table.filter(F.col(key).isNotNull()).select(key, "text").mapInPandas(cut, f"{key} long, {_HIT}")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
@@ -14,39 +16,46 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _powers(n: int) -> np.ndarray:
-    return np.multiply.accumulate(np.full(n, _PRIME))
+@lru_cache(maxsize=1)
+def _letter_values() -> np.ndarray:
+    """A random number for each code point, the same for A-Z and a-z."""
+    points = np.arange(0x110000, dtype=np.uint64)
+    points[65:91] += np.uint64(32)
+    return mix(points + _PRIME)
+
 
+@lru_cache(maxsize=2)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of an odd number, and their inverses."""
+    inverse = np.uint64(pow(int(_PRIME), -1, 1 << 64))
+    return tuple(np.multiply.accumulate(np.append(np.uint64(1), np.full(n, x))) for x in (_PRIME, inverse))
 
-_FIRST_POWERS = _powers(256)
 
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
-def word_spans(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(letters with A-Z in lower case, first letter of each word, letter after its last).
 
-    Words are parted by spaces, tabs and line ends only.
-    """
-    letters = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    letters = letters + np.uint32(32) * ((letters >= 65) & (letters <= 90))
-    inside = np.zeros(len(letters) + 2, bool)
-    inside[1:-1] = (letters != 32) & ((letters < 9) | (letters > 13))
+def word_spans(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(first letter, letter after the last) of each word; only white space of ASCII parts words."""
+    inside = np.zeros(len(points) + 2, bool)
+    inside[1:-1] = (points > 32) | (points < 9) | ((points > 13) & (points < 32))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
-    return letters, edges[::2], edges[1::2]
+    return edges[::2], edges[1::2]
+
+
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the values from each start up to its end, wherever they stand."""
+    powers, inverses = _powers(max(1 << 15, 1 << len(values).bit_length()))
+    sums = np.append(np.uint64(0), np.cumsum(values * powers[: len(values)]))
+    return mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
 
 
 def word_hashes(text: str | None) -> np.ndarray:
-    """A 64-bit hash for each word of the text, in order."""
+    """A 64-bit hash for each word of the text, in order; A-Z count as a-z."""
     if not text:
         return np.zeros(0, np.uint64)
-    letters, starts, ends = word_spans(text)
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    lengths = ends - starts
-    powers = _FIRST_POWERS if lengths.max() <= len(_FIRST_POWERS) else _powers(lengths.max())
-    first = np.cumsum(lengths) - lengths
-    place = np.arange(lengths.sum()) - np.repeat(first, lengths)
-    values = mix(letters[place + np.repeat(starts, lengths)].astype(np.uint64) + _PRIME) * powers[place]
-    return mix(np.add.reduceat(values, first) + lengths.astype(np.uint64))
+    points = code_points(text)
+    return span_hashes(_letter_values()[points], *word_spans(points))
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -56,5 +65,6 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
         return words
     hashes = words[: len(words) - size + 1].copy()
     for k in range(1, size):
-        hashes = mix(hashes * _PRIME + words[k : len(words) - size + 1 + k])
-    return hashes
+        hashes *= _PRIME
+        hashes += words[k : len(words) - size + 1 + k]
+    return mix(hashes)

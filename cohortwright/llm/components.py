@@ -22,7 +22,7 @@ def components(links: DataFrame) -> DataFrame:
     neighbours go to the least neighbour, then smaller ones do. Ids with many neighbours
     are reduced before they are shuffled. Chains shorten by a constant factor a round.
     """
-    edges = links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = saved(links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -115,8 +115,8 @@ def linked(sets: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
     return found
 
 
-def text_classes(documents: DataFrame, size: int, similarity: float) -> DataFrame:
-    """(doc_id, n_shingles, first_id, keys): ``first_id`` is the least id with the same shingles."""
+def index_texts(documents: DataFrame, size: int, similarity: float) -> DataFrame:
+    """(doc_id, n_shingles, hash_1, hash_2, keys): the hashes are equal for equal sets."""
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -131,14 +131,9 @@ def text_classes(documents: DataFrame, size: int, similarity: float) -> DataFram
                 }
             )
 
-    same = ["n_shingles", "hash_1", "hash_2"]
-    indexed = saved(
-        documents.select("doc_id", "text").mapInPandas(
-            index, "doc_id long, n_shingles long, hash_1 long, hash_2 long, keys array<long>"
-        )
+    return documents.select("doc_id", "text").mapInPandas(
+        index, "doc_id long, n_shingles long, hash_1 long, hash_2 long, keys array<long>"
     )
-    first = indexed.filter("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("first_id"))
-    return indexed.join(first, same, "left").select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id"), "keys")
 
 
 def find_copies(documents: DataFrame, size: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -149,8 +144,16 @@ def find_copies(documents: DataFrame, size: int = 5, similarity: float = 0.8) ->
     reach. Words are parted by white space, and only A-Z and a-z are alike. Shorter texts
     are one shingle; null and empty texts have none and are linked with nothing.
     """
-    classes = saved(text_classes(documents, size, similarity))
-    firsts = classes.filter("doc_id = first_id").select("doc_id", F.explode("keys").alias("key"))
+    indexed = saved(index_texts(documents, size, similarity))
+    same = ["n_shingles", "hash_1", "hash_2"]
+    first = indexed.filter("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("first_id"))
+    classes = saved(
+        indexed.select("doc_id", *same)
+        .join(first, same, "left")
+        .select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id"))
+    )
+    copied = classes.filter("doc_id != first_id").select("doc_id")
+    firsts = indexed.select("doc_id", "keys").join(copied, "doc_id", "left_anti").select("doc_id", F.explode("keys").alias("key"))
     shared = firsts.groupBy("key").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).filter("n > 1")
     families = components(firsts.join(shared, "key").select(F.col("doc_id").alias("a"), "b"))
 

@@ -8,16 +8,30 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortwright.session import work_root
+from cohortwright.session import new_run_dir
 
 #: Tables of at most so many short rows are sent to every executor.
 MAX_BROADCAST_ROWS = 200_000
 
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def saved(table: DataFrame) -> DataFrame:
-    """``table``, computed once and kept in the folder of ``spark.checkpoint.dir``."""
-    work_root(table.sparkSession)
-    return table.checkpoint()
+    """``table``, computed once and kept in the folder of ``spark.checkpoint.dir``.
+
+    The shuffle files that it took are removed as soon as it is written, so that the next
+    step has the disk to itself.
+    """
+    spark = table.sparkSession
+    before = spark.conf.get(_CLEANUP)
+    path = new_run_dir(spark, "corpus-tables")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        table.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(table.schema).parquet(path)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -12,23 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_TEXT_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})(?: ([01]\d|2[0-3]):([0-5]\d):([0-5]\d))?$"
-)
+DATE_TEXT_PATTERN = r"\A(?!0000)\d{4}-\d{2}-\d{2}(?: \d{2}:\d{2}:\d{2})?\z"
 
 
 def parse_datetime_col(c: Column | str) -> Column:
     """TIMESTAMP_NTZ of a date text column, NULL when it is not a valid date."""
     c = F.col(c) if isinstance(c, str) else c
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, DATE_TEXT_PATTERN, i)
-
-    def clock(i: int) -> Column:
-        return F.coalesce(F.nullif(part(i), F.lit("")).cast("int"), F.lit(0))
-
-    year = part(1).cast("int")
-    ts = F.try_make_timestamp_ntz(
-        year, part(2).cast("int"), part(3).cast("int"), clock(4), clock(5), clock(6)
-    )
-    return F.when(c.rlike(DATE_TEXT_PATTERN) & (year >= 1), ts)
+    return F.when(c.rlike(DATE_TEXT_PATTERN), c.try_cast("timestamp_ntz"))

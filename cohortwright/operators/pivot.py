@@ -19,8 +19,8 @@ from cohortwright.functions.values import cast_literal, is_finite, is_value
 PIVOT_AGGREGATES = ("last", "first", "count", "mean", "sum", "min", "max")
 
 
-def _codes_in_type(df: DataFrame, code_col: str, codes: Sequence) -> list:
-    """Codes converted to the code column's type; codes that cannot convert never match."""
+def _typed_codes(df: DataFrame, code_col: str, codes: Sequence) -> list:
+    """Each code in the code column's type, or None where it cannot convert and never matches."""
     if code_col not in df.columns:
         raise ValueError(f"no column named {code_col}")
     dtype = df.schema[code_col].dataType
@@ -29,10 +29,15 @@ def _codes_in_type(df: DataFrame, code_col: str, codes: Sequence) -> list:
         try:
             out.append(cast_literal(c, dtype))
         except (TypeError, ValueError):
-            continue
+            out.append(None)
     return out
 
 
+def _codes_in_type(df: DataFrame, code_col: str, codes: Sequence) -> list:
+    """The codes that convert to the code column's type."""
+    return [c for c in _typed_codes(df, code_col, codes) if c is not None]
+
+
 def filter_codes(df: DataFrame, code_col: str, codes: Sequence) -> DataFrame:
     """Rows whose code equals one of ``codes`` exactly; NULL never matches.
 
@@ -48,7 +53,8 @@ def rename_codes(
     out_col: str = "test_name",
 ) -> DataFrame:
     """Keep rows of the aliased codes and replace the code by its alias (text)."""
-    typed = dict(zip(_codes_in_type(df, code_col, list(aliases)), aliases.values()))
+    codes = zip(_typed_codes(df, code_col, list(aliases)), aliases.values(), strict=True)
+    typed = {code: alias for code, alias in codes if code is not None}
     pairs: list[Column] = []
     for code, alias in typed.items():
         pairs += [F.lit(code), F.lit(str(alias))]
@@ -58,7 +64,7 @@ def rename_codes(
 
 
 def _cell(how: str, code_col: str, code, value_col: str, order_col: str | None) -> Column:
-    is_code = F.col(code_col) == F.lit(code)
+    is_code = F.lit(False) if code is None else F.col(code_col) == F.lit(code)
     v = F.col(value_col)
     if how in ("last", "first"):
         if order_col is None:
@@ -86,17 +92,17 @@ def pivot(
     ``how``: ``last``/``first`` take the value with the largest/smallest
     ``order_col`` among non-NULL values (infinity counts); ``count`` counts
     such values (0, never NULL); ``mean``/``sum``/``min``/``max`` use finite
-    values only.  A requested code that never occurs gives an all-NULL (or
-    all-0) column.
+    values only.  A requested code that never occurs, or cannot be a value of
+    the code column, gives an all-NULL (or all-0) column.
     """
     if how not in PIVOT_AGGREGATES:
         raise ValueError(f"unknown pivot aggregate {how!r}; use one of {PIVOT_AGGREGATES}")
     for c in (key, value_col) + ((order_col,) if how in ("last", "first") else ()):
         if c not in df.columns:
             raise ValueError(f"no column named {c}")
-    typed = dict(zip(_codes_in_type(df, code_col, list(aliases)), aliases.values()))
-    rows = filter_codes(df, code_col, list(typed)).where(F.col(key).isNotNull())
-    aggs = [_cell(how, code_col, code, value_col, order_col).alias(str(alias)) for code, alias in typed.items()]
+    typed = list(zip(_typed_codes(df, code_col, list(aliases)), aliases.values(), strict=True))
+    rows = filter_codes(df, code_col, [c for c, _ in typed if c is not None]).where(F.col(key).isNotNull())
+    aggs = [_cell(how, code_col, code, value_col, order_col).alias(str(alias)) for code, alias in typed]
     if not aggs:
         raise ValueError("pivot needs at least one code")
     return rows.groupBy(key).agg(*aggs)
@@ -119,11 +125,11 @@ def pivot_many(
     for how in hows:
         if how not in PIVOT_AGGREGATES:
             raise ValueError(f"unknown pivot aggregate {how!r}; use one of {PIVOT_AGGREGATES}")
-    typed = dict(zip(_codes_in_type(df, code_col, list(aliases)), aliases.values()))
-    rows = filter_codes(df, code_col, list(typed)).where(F.col(key).isNotNull())
+    typed = list(zip(_typed_codes(df, code_col, list(aliases)), aliases.values(), strict=True))
+    rows = filter_codes(df, code_col, [c for c, _ in typed if c is not None]).where(F.col(key).isNotNull())
     aggs = [
         _cell(how, code_col, code, value_col, order_col).alias(f"{alias}_{how}")
-        for code, alias in typed.items()
+        for code, alias in typed
         for how in hows
     ]
     return rows.groupBy(key).agg(*aggs)

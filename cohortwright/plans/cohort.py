@@ -27,11 +27,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortwright.functions import codes
 from cohortwright.operators.clean import select_final
 from cohortwright.operators.joins import join_left_key
 from cohortwright.operators.quality import assert_unique_keys
 from cohortwright.plans.spec import CohortSpec, TableSpec, apply_steps, fingerprint
-from cohortwright.session import file_listing, path_exists, read_text, write_text
+from cohortwright.session import file_listing, path_exists, read_marker, read_text, write_text
 from cohortwright.sources.parquet import scan_parquet
 from cohortwright.sources.schemas import HOSPITAL_SCHEMAS
 from cohortwright.sources.sinks import sink_parquet
@@ -61,8 +62,9 @@ def reduce_table(spark: SparkSession, spec: TableSpec, keys: DataFrame | None =
 
 
 def table_fingerprint(spark: SparkSession, spec: TableSpec) -> str:
-    """Hash of the table's specification and the identity of its input files."""
-    return fingerprint(spec.to_dict(), file_listing(spark, spec.path))
+    """Hash of the table's specification, the code lists behind its steps and its input files."""
+    lists = {name: value for name, value in vars(codes).items() if name.isupper()}
+    return fingerprint(spec.to_dict(), lists, file_listing(spark, spec.path))
 
 
 UNIQUE_MARKER = "_KEYS_UNIQUE"
@@ -95,10 +97,9 @@ def checkpointed_reduction(
     fp = table_fingerprint(spark, spec)
     base = f"{root.rstrip('/')}/{spec.name}-{fp[:20]}"
     marker = f"{base}/{CHECKPOINT_MARKER}"
-    if path_exists(spark, marker):
-        info = json.loads(read_text(spark, marker))
-        if info.get("fingerprint") == fp and path_exists(spark, info["path"]):
-            return spark.read.parquet(info["path"]), CheckpointResult(spec.name, info["path"], True, base)
+    info = read_marker(spark, marker)
+    if info and info.get("fingerprint") == fp and path_exists(spark, info["path"]):
+        return spark.read.parquet(info["path"]), CheckpointResult(spec.name, info["path"], True, base)
     attempt = f"{base}/attempt-{uuid.uuid4().hex[:12]}"
     reduce_table(spark, spec).write.mode("errorifexists").parquet(attempt)
     write_text(spark, marker, json.dumps({"fingerprint": fp, "path": attempt, "table": spec.name}))

@@ -363,7 +363,7 @@ def check_unique_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and columns of every source and of the cohort."""
-    stages = {name: _t(spark, folder, name) for name in HOSPITAL_SCHEMAS}
+    stages = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in HOSPITAL_SCHEMAS}
     stages["cohort"] = cohort_frame(spark, presets.hospital_cohort(folder))
     return quality.table_shape(stages)
 

@@ -9,6 +9,7 @@ visible to other executors.
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 
@@ -54,13 +55,35 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (markers, manifests) through the Hadoop file system."""
-    fs, p = _fs(spark, path)
-    out = fs.create(p, True)
+    """Write a small text file (markers, manifests) through the Hadoop file system.
+
+    The file appears under its name only when it is complete.
+    """
+    fs, written = _fs(spark, f"{path}.{uuid.uuid4().hex[:12]}")
+    out = fs.create(written, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    jvm = spark.sparkContext._jvm
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    how = spark.sparkContext._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf).rename(
+        fs.makeQualified(written), fs.makeQualified(jvm.org.apache.hadoop.fs.Path(path)), how
+    )
+
+
+def read_marker(spark: SparkSession, path: str) -> dict | None:
+    """The JSON object in a marker file; None if it is missing or was cut short."""
+    if not path_exists(spark, path):
+        return None
+    try:
+        found = json.loads(read_text(spark, path))
+    except ValueError:
+        return None
+    return found if isinstance(found, dict) else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:

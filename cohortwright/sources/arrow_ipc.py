@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from cohortwright.sources.parquet import nan_to_null
 
 
-def _decoder(columns: list[str] | None, target: pa.Schema):
+def _decoder(target: pa.Schema):
     """The per-task decoder, self-contained so Spark ships it by value to workers."""
 
     def decode(batches):
@@ -41,14 +41,15 @@ def _decoder(columns: list[str] | None, target: pa.Schema):
         for paths in batches:
             for p in paths.column("path").to_pylist():
                 with open_file(p) as f:
-                    reader = pa.ipc.open_file(f)
+                    stored = pa.ipc.open_file(f).schema
+                    missing = [c for c in target.names if c not in stored.names]
+                    if missing:
+                        raise ValueError(f"{p}: no column named {', '.join(missing)}")
+                    wanted = sorted(stored.get_field_index(c) for c in target.names)
+                    f.seek(0)
+                    reader = pa.ipc.open_file(f, options=pa.ipc.IpcReadOptions(included_fields=wanted))
                     for i in range(reader.num_record_batches):
-                        b = reader.get_batch(i)
-                        if columns is not None:
-                            missing = [c for c in columns if c not in b.schema.names]
-                            if missing:
-                                raise ValueError(f"{p}: no column named {', '.join(missing)}")
-                            b = b.select(columns)
+                        b = reader.get_batch(i).select(target.names)
                         yield pa.RecordBatch.from_arrays(
                             [b.column(j).cast(target.field(j).type) for j in range(b.num_columns)],
                             schema=target,
@@ -92,7 +93,8 @@ def scan_arrow_ipc(
     """Read every Arrow IPC file under ``path`` into one DataFrame.
 
     ``schema`` (the Spark schema of the listed columns) may be declared;
-    otherwise it is taken from one file's footer.  NaN becomes NULL.
+    otherwise it is taken from one file's footer.  Columns are matched by name
+    in every file.  NaN becomes NULL.
     """
     files = list_files(spark, path, glob)
     if schema is None:
@@ -106,10 +108,9 @@ def scan_arrow_ipc(
                 raise ValueError(f"no column named {', '.join(missing)}")
             arrow_schema = pa.schema([arrow_schema.field(c) for c in columns])
         schema = from_arrow_schema(arrow_schema, prefer_timestamp_ntz=True)
-    cols = list(columns) if columns is not None else None
     target = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields])
 
-    decode = _decoder(cols, target)
+    decode = _decoder(target)
     n = tasks or spark.sparkContext.defaultParallelism
     spread = files.select("path").repartition(n, F.col("path"))
     return nan_to_null(spread.mapInArrow(decode, schema))

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from cohortwright.sources.parquet import nan_to_null
+from cohortwright.sources.parquet import _check_columns, nan_to_null
 
 # A token that never occurs in data: Spark's CSV reader then turns only an
 # unquoted empty field into NULL and keeps a quoted "" as empty text.
@@ -31,10 +31,21 @@ def scan_csv(
     sep: str = ",",
     header: bool = True,
 ) -> DataFrame:
-    """Read CSV files (plain or gzip) with a declared schema; see module rules."""
+    """Read CSV files (plain or gzip) with a declared schema; see module rules.
+
+    With a header, columns are matched by name in whatever order the files hold
+    them; a declared column that the header lacks and files whose headers differ
+    are errors.  Without one, columns are matched by position.
+    """
     paths = [paths] if isinstance(paths, str) else list(paths)
+    stored = schema
+    if header:
+        names = spark.read.option("header", True).option("sep", sep).csv(paths).columns
+        _check_columns(names, schema.names, f"scan of {paths[0]}")
+        stored = T.StructType([schema[n] if n in schema.names else T.StructField(n, T.StringType()) for n in names])
     df = (
-        spark.read.schema(schema)
+        spark.read.schema(stored)
+        .option("enforceSchema", not header)
         .option("header", header)
         .option("sep", sep)
         .option("mode", "FAILFAST")
@@ -47,4 +58,4 @@ def scan_csv(
         .option("multiLine", False)
         .csv(paths)
     )
-    return nan_to_null(df)
+    return nan_to_null(df.select(*schema.names))

@@ -42,14 +42,16 @@ def scan_parquet(
 ) -> DataFrame:
     """Read Parquet whole or only ``columns``; NaN becomes NULL.
 
-    With a declared ``schema`` the files are read against it (a type clash is
-    an error at read time).  Only the listed columns reach the scan's
+    With a declared ``schema`` the files are read against it: a type clash is
+    an error at read time, and a column that is not stored is one at once.  Only the listed columns reach the scan's
     ReadSchema, and filters applied later are pushed into the scan.
     """
     reader = spark.read
+    paths = [path] if isinstance(path, str) else list(path)
     if schema is not None:
+        wanted = schema.names if columns is None else [c for c in columns if c in schema.names]
+        _check_columns(reader.parquet(*paths).columns, wanted, f"scan of {paths[0]}")
         reader = reader.schema(schema)
-    paths = [path] if isinstance(path, str) else list(path)
     df = reader.parquet(*paths)
     if columns is not None:
         _check_columns(df.columns, columns, f"scan of {paths[0]}")

@@ -14,7 +14,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwright.session import list_dir, path_exists, read_text, write_text
+from cohortwright.session import list_dir, read_marker, write_text
 
 COMPLETE_MARKER = "_COMPLETE"
 _PREFIX = "v"
@@ -33,7 +33,7 @@ def latest_version(spark: SparkSession, folder: str) -> str | None:
     folder = folder.rstrip("/")
     for v in reversed(_versions(spark, folder)):
         path = f"{folder}/{_PREFIX}{v:08d}"
-        if path_exists(spark, f"{path}/{COMPLETE_MARKER}"):
+        if read_marker(spark, f"{path}/{COMPLETE_MARKER}") is not None:
             return path
     return None
 
@@ -71,7 +71,7 @@ def sink_parquet(
 
 def version_meta(spark: SparkSession, path: str) -> dict:
     """The metadata stored in a version's completion marker."""
-    return json.loads(read_text(spark, f"{path.rstrip('/')}/{COMPLETE_MARKER}"))
+    return read_marker(spark, f"{path.rstrip('/')}/{COMPLETE_MARKER}") or {}
 
 
 def read_latest(spark: SparkSession, folder: str) -> DataFrame:

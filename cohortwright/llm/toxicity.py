@@ -21,6 +21,7 @@ from dataclasses import dataclass, field
 from functools import lru_cache
 from heapq import nlargest
 from itertools import combinations, groupby
+from sys import intern
 
 import numpy as np
 import pandas as pd
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from cohortwright.llm.learn import balanced_costs, constant_fit, fit_hinge, fit_sigmoid, labelled_sample, probability
 
-MAX_TRAINING_ROWS = 6000
+MAX_TRAINING_ROWS = 2500
 LANDMARKS = 384
 COST = 50.0
 DECAY = 0.6
@@ -156,9 +157,8 @@ class ToxicityModel:
             np.maximum.at(result, owner, self.weights[numbers] @ weights + self.bias)
         return result
 
-    def margins(self, texts: pd.Series) -> np.ndarray:
+    def margins(self, found: list[set[str]]) -> np.ndarray:
         """The margins of each text's worst words, the worst first, kept within -1 to 1."""
-        found = [words(t) for t in texts]
         if len(self.cache) > MAX_CACHED_WORDS:
             self.cache.clear()
         new = list(set().union(*found) - self.cache.keys())
@@ -171,7 +171,7 @@ class ToxicityModel:
         return np.clip(result, -1, 1)
 
     def score(self, texts: pd.Series) -> np.ndarray:
-        return probability(self.margins(texts), self.sigmoid)
+        return probability(self.margins([words(t) for t in texts]), self.sigmoid)
 
 
 def pick_insults(toxic: list[set[str]], clean: list[set[str]]) -> list[str]:
@@ -243,18 +243,19 @@ def fit_toxicity(
 
     def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"words": batch["text"].map(lambda t: sorted(words(t))), "label": batch["label"]})
+            yield pd.DataFrame({"words": batch["text"].map(lambda t: sorted(set(map(bare, words(t))) - {""})), "label": batch["label"]})
 
     sample = labelled_sample(documents, labels, label, max_rows)
     found = sample.mapInPandas(tokenize, "words array<string>, label int").toPandas()
     y = (found["label"].to_numpy(dtype=int) > 0).astype(int)
-    texts = [set(map(bare, ws)) - {""} for ws in found["words"]]
+    texts = [set(map(intern, ws)) for ws in found["words"]]
+    del found
     toxic, clean = ([t for t, k in zip(texts, y, strict=True) if k == kind] for kind in (1, 0))
     insults = pick_insults(toxic, clean)
     if not insults:
         return ToxicityModel(np.zeros(64**3, np.float32), sigmoid=constant_fit(y, WORST))
     model = fit_words(insults, sorted(set().union(*clean) - set(insults)))
-    model.sigmoid = fit_sigmoid(model.margins(pd.Series(found["words"].map(" ".join))), y)
+    model.sigmoid = fit_sigmoid(model.margins(texts), y)
     model.cache = {}
     return model
 

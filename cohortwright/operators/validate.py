@@ -58,7 +58,7 @@ class TableRules:
 
 @dataclass
 class Validated:
-    """Per-table results, all derived from ``tagged`` (persist it to share the work)."""
+    """Per-table results, all derived from ``tagged`` (store it to share the work)."""
 
     name: str
     columns: list[str]
@@ -98,7 +98,7 @@ def _conditions(g: DataFrame, rules: TableRules) -> dict[str, Column]:
     key = F.col(rules.key)
     conds: dict[str, Column] = {"null_key": key.isNull()}
     if rules.check_spine:
-        conds["unknown_key"] = key.isNotNull() & F.col("__known").isNull()
+        conds["unknown_key"] = F.col("__unknown")
     conds["repeated_row"] = F.col("__n") > 1
     empty = [F.col(c) == F.lit("") for c in rules.date_cols]
     bad = [(F.col(c) != F.lit("")) & parse_datetime_col(c).isNull() for c in rules.date_cols]
@@ -120,10 +120,11 @@ def validate_table(df: DataFrame, rules: TableRules, spine_keys: DataFrame | Non
     cols = list(df.columns)
     g = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
     if rules.check_spine and spine_keys is not None:
-        known = spine_keys.select(F.col(rules.key), F.lit(True).alias("__known"))
-        g = g.join(known, on=rules.key, how="left")
+        # Only the few keys that the spine lacks meet the rows, so a frequent key moves no row.
+        unknown = df.select(rules.key).where(F.col(rules.key).isNotNull()).distinct().join(spine_keys, rules.key, "left_anti")
+        g = g.join(unknown.withColumn("__unknown", F.lit(True)), on=rules.key, how="left")
     else:
-        g = g.withColumn("__known", F.lit(True))
+        g = g.withColumn("__unknown", F.lit(False))
     conds = _conditions(g, rules)
     other = [c for r, c in conds.items() if r != "repeated_row"]
     fails = reduce(lambda a, b: a | b, other) if other else F.lit(False)

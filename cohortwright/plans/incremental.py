@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cohortwright.functions.values import is_value
 from cohortwright.plans.cohort import cohort_frame
 from cohortwright.plans.spec import CohortSpec
+from cohortwright.session import new_run_dir
 from cohortwright.sources.keyed import KeyedTable, merge_keep_largest
 
 LAB_KEYS = ["pseudo_id", "lab_code"]
@@ -43,13 +44,10 @@ def merge_lab_batch(store: KeyedTable, batch: DataFrame, tag: str | None = None)
     return store.replace(merged, tag)
 
 
-def replay_batches(
-    spark: SparkSession, labs: DataFrame, store: KeyedTable, batch_col: Column | str, rounds: list
-) -> DataFrame:
-    """Merge the batches named in ``rounds`` (values of ``batch_col``) in that order."""
-    col = F.col(batch_col) if isinstance(batch_col, str) else batch_col
-    for value in rounds:
-        merge_lab_batch(store, labs.where(col == F.lit(value)), tag=f"batch-{value}")
+def replay_batches(labs: DataFrame, store: KeyedTable, batches: Mapping[str, Column]) -> DataFrame:
+    """Merge the batches in order; each has a name and the condition that its rows meet."""
+    for name, condition in batches.items():
+        merge_lab_batch(store, labs.where(condition), tag=name)
     return store.read()
 
 
@@ -70,7 +68,11 @@ def update_cohort(
         touched = k if touched is None else touched.unionByName(k)
     if touched is None:
         return None
-    touched = touched.distinct()
-    fresh = cohort_frame(spark, spec, keys=touched)
+    # Both are read several times below, so they are computed once and stored.
+    run = new_run_dir(spark, "cohort-update")
+    touched.distinct().write.parquet(f"{run}/touched")
+    touched = spark.read.parquet(f"{run}/touched")
+    cohort_frame(spark, spec, keys=touched).write.parquet(f"{run}/fresh")
+    fresh = spark.read.parquet(f"{run}/fresh")
     deletes = touched.join(fresh.select(key), on=key, how="left_anti")
     return store.upsert(fresh, deletes)

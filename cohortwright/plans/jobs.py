@@ -9,13 +9,13 @@ and return what they wrote, read back.
 
 from __future__ import annotations
 
+import dataclasses
 import functools
 import hashlib
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortwright.functions.dates import parse_datetime_col
@@ -452,22 +452,22 @@ def validate_sources(spark: SparkSession, folder: str) -> DataFrame:
     raw = {name: spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet") for name in HOSPITAL_SCHEMAS}
     results = validate.validate_tables(raw, HOSPITAL_SCHEMAS, VALIDATION_RULES, SPINE_TABLE)
     run = new_run_dir(spark, "validate_sources")
-    for r in results.values():
-        r.tagged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+
+    def stored(result: validate.Validated) -> validate.Validated:
+        path = f"{run}/tagged/{result.name}"
+        result.tagged.write.parquet(path)
+        return dataclasses.replace(result, tagged=spark.read.parquet(path))
+
+    # The tables are independent, so their Spark jobs run side by side.
+    with ThreadPoolExecutor(max_workers=len(results)) as pool:
+        results = dict(zip(results, pool.map(stored, results.values())))
         writes = {
             "quarantine": (functools.reduce(DataFrame.unionAll, [r.quarantine for r in results.values()]), f"{run}/quarantine"),
             "counts": (functools.reduce(DataFrame.unionAll, [r.counts for r in results.values()]).coalesce(1), f"{run}/counts"),
             **{name: (nan_to_null(r.passing), f"{run}/passing/{name}") for name, r in results.items()},
         }
-        # Independent writes over the same persisted inputs run as concurrent Spark jobs.
-        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-            paths = dict(zip(writes, pool.map(lambda w: sinks.sink_parquet(*w), writes.values())))
-        out = paths["counts"]
-    finally:
-        for r in results.values():
-            r.tagged.unpersist()
-    return spark.read.parquet(out)
+        paths = dict(zip(writes, pool.map(lambda w: sinks.sink_parquet(*w), writes.values())))
+    return spark.read.parquet(paths["counts"])
 
 
 # --- approximate summaries and sampling ----------------------------------------
@@ -513,10 +513,17 @@ def upsert_lab_latest(spark: SparkSession, folder: str) -> DataFrame:
     merging the days one by one.
     """
     labs = _t(spark, folder, "lab_results", [KEY, "seq", "lab_code", "lab_value", "collected_at", "received_at"])
-    labs = labs.withColumn("__year", F.year(F.to_date("received_at")))
-    years = [r[0] for r in labs.select("__year").distinct().orderBy("__year").collect()]
+    first, last = labs.agg(F.min("received_at"), F.max("received_at")).first()
+    years = range(first.year, last.year + 1) if first else []
+
+    def start_of(year: int) -> Column:
+        return F.lit(f"{year:04d}-01-01").cast("timestamp_ntz")
+
+    batches = {
+        f"year-{y}": (F.col("received_at") >= start_of(y)) & (F.col("received_at") < start_of(y + 1)) for y in years
+    }
     store = KeyedTable(spark, new_run_dir(spark, "lab_latest"), incremental.LAB_KEYS)
-    return incremental.replay_batches(spark, labs, store, "__year", years)
+    return incremental.replay_batches(labs, store, batches or {"empty": F.lit(True)})
 
 
 # --- synthetic twins ------------------------------------------------------------
@@ -559,24 +566,22 @@ def readmission_within_30d(spark: SparkSession, folder: str) -> DataFrame:
     Admissions are ordered by parsed date, then admission_id; the next
     admission is the earliest one after the first in that order (it may fall
     on the same day); exact copies of an admission row are one admission.
-    Two hash aggregations on the key and one join; rows
-    unknown to the patient spine are ignored.
+    Rows unknown to the patient spine are ignored.  Only each patient's two best
+    ranked admissions pass the shuffle.
     """
     adm = _t(spark, folder, "admission_log", [KEY, "admission_id", "admission_date"]).select(
         KEY, "admission_id", parse_datetime_col("admission_date").alias("d")
     )
     adm = adm.where(F.col("d").isNotNull()).join(_spine(spark, folder, []), KEY, "left_semi")
-    first = adm.groupBy(KEY).agg(F.min(F.struct("d", "admission_id")).alias("__f"))
-    later = (
-        adm.join(first, KEY)
-        .where(F.struct("d", "admission_id") > F.col("__f"))
+    rank = F.dense_rank().over(Window.partitionBy(KEY).orderBy("d", "admission_id"))
+    out = (
+        adm.withColumn("__rank", rank)
+        .where(F.col("__rank") <= 2)
         .groupBy(KEY)
-        .agg(F.min("d").alias("next_admission"))
-    )
-    out = first.join(later, KEY, "left").select(
-        KEY,
-        F.col("__f.d").alias("first_admission"),
-        "next_admission",
+        .agg(
+            F.min(F.when(F.col("__rank") == 1, F.col("d"))).alias("first_admission"),
+            F.min(F.when(F.col("__rank") == 2, F.col("d"))).alias("next_admission"),
+        )
     )
     within = F.col("next_admission") <= F.col("first_admission") + F.expr("INTERVAL 30 DAYS")
     return out.withColumn("readmitted_30d", F.when(within, 1).otherwise(0).cast("int"))

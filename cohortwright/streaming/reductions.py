@@ -269,8 +269,13 @@ def run_keyed(
             # every state partition commits, but do not merge it again.
             batch.write.format("noop").mode("overwrite").save()
         else:
-            updates, deletes = (batch, None) if to_rows is None else to_rows(batch)
-            store.upsert(updates, deletes, tag=tag)
+            # The merge reads the batch several times; the state is updated once.
+            batch.persist()
+            try:
+                updates, deletes = (batch, None) if to_rows is None else to_rows(batch)
+                store.upsert(updates, deletes, tag=tag)
+            finally:
+                batch.unpersist()
         seen["n"] += 1
         if stop_after_batches is not None and seen["n"] >= stop_after_batches:
             seen["stopped"] = True

@@ -19,6 +19,7 @@ from cohortwright.functions.codes import ACE_INHIBITOR_ATC, BETA_BLOCKER_ATC
 from cohortwright.functions.dates import parse_datetime_col
 from cohortwright.functions.flags import code_flag
 from cohortwright.functions.values import is_finite, is_value
+from cohortwright.session import new_run_dir
 from cohortwright.sources.keyed import KeyedTable
 from cohortwright.sources.parquet import nan_to_null
 from cohortwright.sources.schemas import HOSPITAL_SCHEMAS
@@ -269,13 +270,12 @@ def run_keyed(
             # every state partition commits, but do not merge it again.
             batch.write.format("noop").mode("overwrite").save()
         else:
-            # The merge reads the batch several times; the state is updated once.
-            batch.persist()
-            try:
-                updates, deletes = (batch, None) if to_rows is None else to_rows(batch)
-                store.upsert(updates, deletes, tag=tag)
-            finally:
-                batch.unpersist()
+            # The merge reads the batch several times; stored, it updates the state once.
+            path = new_run_dir(store.spark, "stream-batches")
+            batch.write.parquet(path)
+            changed = store.spark.read.schema(batch.schema).parquet(path)
+            updates, deletes = (changed, None) if to_rows is None else to_rows(changed)
+            store.upsert(updates, deletes, tag=tag)
         seen["n"] += 1
         if stop_after_batches is not None and seen["n"] >= stop_after_batches:
             seen["stopped"] = True

@@ -37,7 +37,9 @@ DECAY = 0.6
 MAX_SPAN = 5
 #: Words longer than a window are read through overlapping windows.
 WINDOW, STEP = 24, 12
-MAX_CACHED_WORDS = 400_000
+MAX_CACHED_WORDS = 200_000
+#: Texts whose words are in memory together.
+TEXTS_AT_ONCE = 256
 #: Digits and signs that stand in for letters, where a letter follows.
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 #: A text is judged by this many of its worst distinct words; for each SHORT words that a
@@ -171,7 +173,8 @@ class ToxicityModel:
         return np.clip(result, -1, 1)
 
     def score(self, texts: pd.Series) -> np.ndarray:
-        return probability(self.margins([words(t) for t in texts]), self.sigmoid)
+        parts = [texts[at : at + TEXTS_AT_ONCE] for at in range(0, max(len(texts), 1), TEXTS_AT_ONCE)]
+        return probability(np.concatenate([self.margins([words(t) for t in part]) for part in parts]), self.sigmoid)
 
 
 def pick_insults(toxic: list[set[str]], clean: list[set[str]]) -> list[str]:

@@ -58,8 +58,10 @@ def n_groups(size_class: int, similarity: float) -> int:
 def family_keys(shingles: np.ndarray, similarity: float) -> np.ndarray:
     """A key for the content of each group, in each size class the text can be linked in.
 
-    An empty group says nothing and gives no key, unless so many are empty that a linked
-    text may agree on nothing else.
+    Groups of one or two shingles are equal in all texts that share a common line. Among
+    many groups they give no key: the fuller ones leave a linked pair about 15 equal
+    groups on average. Short texts have few groups, and only empty ones give no key,
+    unless so many are empty that a linked text may agree on nothing else.
     """
     n = len(shingles)
     if not n:
@@ -72,8 +74,9 @@ def family_keys(shingles: np.ndarray, similarity: float) -> np.ndarray:
         content = np.zeros(groups, np.uint64)
         np.add.at(content, order.astype(np.int64), mix(shingles))
         keys = mix(content + np.arange(groups, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(size_class))
-        filled = content > 0
-        found.append(keys[filled] if (~filled).sum() <= 2 else keys)
+        held = np.bincount(order.astype(np.int64), minlength=groups)
+        least = 3 if groups > 64 else 2 if groups > 40 else 1
+        found.append(keys[held >= least] if least > 1 or (held == 0).sum() <= 2 else keys)
     return np.concatenate(found).view(np.int64)
 
 

@@ -70,14 +70,14 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 #: Target mix: weights among siblings, by form of text, then language, then source.
-FORM = F.when(F.col("n_words") < 150, "note").when(F.col("n_words") < 1500, "article").otherwise("book")
 MIX_WEIGHTS = ({"note": 1, "article": 3, "book": 1}, {"en": 3, "de": 1, "fr": 1, "es": 1})
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
     """Half of the corpus by words, mixed to the target weights, one row per use."""
     counted = documents.withColumn("n_words", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+")))
-    levels = {"form": FORM, "lang": F.col("lang"), "source": F.col("source")}
+    form = F.when(F.col("n_words") < 150, "note").when(F.col("n_words") < 1500, "article").otherwise("book")
+    levels = {"form": form, "lang": F.col("lang"), "source": F.col("source")}
     return mixing.mix(counted, levels, F.col("n_words"), MIX_WEIGHTS)
 
 

@@ -37,7 +37,7 @@ NUMBER_WORDS = frozenset(
 #: Bits of the benchmark filter: 4 MB of flags, however long the benchmark is.
 FILTER_BITS = 22
 NUMBER, UNIT, NAME = np.arange(1, 4, dtype=np.uint64)
-_HIT = "hash long, at int, slots array<long>"
+_HIT = "hash long, size int, at int, slots array<long>"
 
 
 @lru_cache(maxsize=1)
@@ -62,21 +62,14 @@ def _letters() -> tuple[np.ndarray, np.ndarray]:
 @lru_cache(maxsize=1)
 def _listed() -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the listed words in order, and what each is."""
-    kinds = {template(w, plain=True)[0][0]: kind for words, kind in ((UNITS, UNIT), (NUMBER_WORDS, NUMBER)) for w in words}
+    kinds = {split_words(w)[0][0]: kind for words, kind in ((UNITS, UNIT), (NUMBER_WORDS, NUMBER)) for w in words}
     hashes = np.sort(np.array(list(kinds), np.uint64))
     return hashes, np.array([kinds[h] for h in hashes], np.uint64)
 
 
-def template(text: str | None, plain: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """(template words, slot values) of the text, as hashes.
-
-    Numbers, units and names are NUMBER, UNIT and NAME in the first and their own word in
-    the second, which is 0 for all others. A name is a capitalised word within a sentence.
-    ``plain`` leaves every word as it is.
-    """
-    if not text:
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-    points = code_points(text)
+def split_words(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(hashes, capitalised, opening a sentence, number) of the text's words."""
+    points = code_points(text or "")
     kinds, values = (table[points] for table in _letters())
     digit = np.concatenate([[False], kinds == 3, [False]])
     digit[1:-1] |= digit[:-2] & digit[2:] & ((points == 46) | (kinds == 5))
@@ -84,38 +77,81 @@ def template(text: str | None, plain: bool = False) -> tuple[np.ndarray, np.ndar
     starts = np.flatnonzero((digit[1:] & ~digit[:-1]) | (letter[1:] & ~letter[:-1]))
     ends = np.flatnonzero((digit[:-1] & ~digit[1:]) | (letter[:-1] & ~letter[1:]))
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-    words = span_hashes(values, starts, ends)
-    if plain:
-        return words, np.zeros(len(words), np.uint64)
+        return np.zeros(0, np.uint64), *np.zeros((3, 0), bool)
     stops = np.append(0, np.cumsum(kinds == 4))
     opening = np.append(True, stops[starts[1:]] > stops[ends[:-1]])
     second = kinds[np.minimum(starts + 1, len(kinds) - 1)]
-    slots = np.where((kinds[starts] == 2) & (second == 1) & (ends - starts > 1) & ~opening, NAME, np.uint64(0))
+    capital = (kinds[starts] == 2) & (second == 1) & (ends - starts > 1)
+    return span_hashes(values, starts, ends), capital, opening, digit[starts + 1]
+
+
+def find_slots(words: np.ndarray, capital: np.ndarray, opening: np.ndarray, digit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(NUMBER, UNIT, NAME or 0, surely a slot) of each word.
+
+    Every capitalised word counts as a name. One that opens a sentence may be any word, so
+    it is not surely a slot.
+    """
     listed, meanings = _listed()
     at = np.minimum(np.searchsorted(listed, words), len(listed) - 1)
-    slots = np.where(listed[at] == words, meanings[at], slots)
-    slots[digit[starts + 1]] = NUMBER
-    return np.where(slots > 0, slots, words), np.where(slots > 0, words, np.uint64(0))
+    slots = np.where(listed[at] == words, meanings[at], np.where(capital, NAME, np.uint64(0)))
+    slots[digit] = NUMBER
+    return slots, (slots > 0) & ~((slots == NAME) & opening)
 
 
-def windows(text: str | None, flags: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hashes, positions, slot values) of the template windows with enough words.
+def fold(words: np.ndarray, slots: np.ndarray, sure: np.ndarray, opening: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(template words, slot values, surely a slot), with one slot for a run of names or numbers.
 
-    With ``flags``, only of those whose first bits are flagged.
+    So names of one and of two words have the same template. The run's last word is its value.
     """
-    words, slots = template(text)
-    if len(words) < WINDOW:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, WINDOW), np.int64)
-    hashes = shingle_hashes(words, WINDOW)
-    filled = np.append(0, np.cumsum(slots > 0))
-    enough = filled[WINDOW:] - filled[:-WINDOW] <= WINDOW - MIN_WORDS
-    at = np.flatnonzero(enough if flags is None else enough & flags[hashes >> np.uint64(64 - FILTER_BITS)])
-    return hashes[at].view(np.int64), at, slots[at[:, None] + np.arange(WINDOW)].view(np.int64)
+    same = (slots[1:] == slots[:-1]) & ((slots[1:] == NAME) | (slots[1:] == NUMBER)) & ~opening[1:]
+    first = np.flatnonzero(np.append(True, ~same))
+    last = np.append(first[1:], len(words)) - 1
+    kinds = slots[last]
+    values = np.where(kinds > 0, words[last], np.uint64(0))
+    return np.where(kinds > 0, kinds, words[last]), values, np.logical_or.reduceat(sure, first)
+
+
+def telling(slots: np.ndarray, sure: np.ndarray, size: int) -> np.ndarray:
+    """Whether each window of ``size`` has enough words besides its slots."""
+    n_slots, n_sure = (sums[size:] - sums[:-size] for sums in (np.append(0, np.cumsum(x)) for x in (slots > 0, sure)))
+    return (size - n_sure >= MIN_WORDS) & (size - n_slots >= (WINDOW // 2 if size == WINDOW else MIN_WORDS))
 
 
-def _window_table(table: DataFrame, key: str, flags=None) -> DataFrame:
-    """(``key``, hash, at, slots) of all windows, or of those that the shared flags let pass."""
+def windows(text: str | None, flags: np.ndarray | None = None, sizes: tuple[int, ...] = ()) -> list[tuple[np.ndarray, ...]]:
+    """(hashes, sizes, positions, slot values) of a question's windows, in one or more parts.
+
+    A question shorter than
+    WINDOW is one window. With ``flags``, the text's windows of the given ``sizes`` whose
+    first bits are flagged.
+    """
+    words, capital, opening, digit = split_words(text)
+    if not len(words):
+        return []
+    slots, sure = find_slots(words, capital, opening, digit)
+    folded, values, folded_sure = fold(words, slots, sure, opening)
+    parts = []
+
+    def add(hashes: np.ndarray, wanted: np.ndarray, size: int) -> None:
+        if flags is not None:
+            wanted = wanted & flags[hashes >> np.uint64(64 - FILTER_BITS)]
+        at = np.flatnonzero(wanted)
+        if len(at):
+            held = np.zeros((len(at), WINDOW), np.uint64)
+            held[:, :size] = values[at[:, None] + np.arange(size)]
+            parts.append((hashes[at].view(np.int64), np.full(len(at), size), at, held.view(np.int64)))
+
+    if flags is None:
+        size = min(WINDOW, len(folded))
+        add(shingle_hashes(folded, size), telling(values, folded_sure, size), size)
+        return parts
+    for size in sizes:
+        if size <= len(folded):
+            add(shingle_hashes(folded, size), telling(values, folded_sure, size), size)
+    return parts
+
+
+def _window_table(table: DataFrame, key: str, flags=None, sizes: tuple[int, ...] = ()) -> DataFrame:
+    """(``key``, hash, size, at, slots) of all windows, or of those that the shared flags let pass."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -123,12 +159,10 @@ def _window_table(table: DataFrame, key: str, flags=None) -> DataFrame:
                 part = batch.iloc[start : start + 500]
                 rows = []
                 for key_value, text in zip(part[key], part["text"], strict=True):
-                    found = windows(text, flags and flags.value)
-                    if len(found[0]):
-                        rows.append((np.full(len(found[0]), key_value), *found))
+                    rows += [(np.full(len(found[0]), key_value), *found) for found in windows(text, flags and flags.value, sizes)]
                 if rows:
-                    keys, hashes, at, slots = (np.concatenate(x) for x in zip(*rows, strict=True))
-                    yield pd.DataFrame({key: keys, "hash": hashes, "at": at, "slots": list(slots)})
+                    keys, hashes, lengths, at, slots = (np.concatenate(x) for x in zip(*rows, strict=True))
+                    yield pd.DataFrame({key: keys, "hash": hashes, "size": lengths, "at": at, "slots": list(slots)})
 
     return table.filter(F.col(key).isNotNull()).select(key, "text").mapInPandas(cut, f"{key} long, {_HIT}")
 
@@ -136,14 +170,15 @@ def _window_table(table: DataFrame, key: str, flags=None) -> DataFrame:
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, coverage) of every benchmark item found in a document.
 
-    ``coverage`` is the share of the item's windows found. Items and texts shorter than a
-    window, null and empty ones, and items made up of placeholders are never found.
+    ``coverage`` is the share of the item's windows found. Null and empty items and
+    those without enough words besides their slots are never found.
     """
     items = saved(_window_table(benchmark, "item_id").distinct())
     flags = np.zeros(1 << FILTER_BITS, bool)
     used = items.select(F.shiftrightunsigned("hash", 64 - FILTER_BITS).alias("flag")).distinct().toPandas()["flag"]
     flags[used.to_numpy(dtype=np.int64)] = True
-    hits = _window_table(documents, "doc_id", documents.sparkSession.sparkContext.broadcast(flags))
+    sizes = tuple(sorted(r["size"] for r in items.select("size").distinct().collect()))
+    hits = _window_table(documents, "doc_id", documents.sparkSession.sparkContext.broadcast(flags), sizes)
 
     known = items.select("item_id", "hash", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda x: x["item_slots"] != 0)
@@ -153,12 +188,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         .agg(F.collect_set("item_at").alias("found"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
     )
     agreeing = F.size(F.array_distinct("pairs.item_slots")) >= CONSISTENT * F.size("pairs")
-    sizes = items.groupBy("item_id").agg(F.countDistinct("at").alias("n_windows"))
+    totals = items.groupBy("item_id").agg(F.countDistinct("at").alias("n_windows"))
     return (
         aligned.filter(agreeing)
         .groupBy("doc_id", "item_id")
         .agg(F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("n_found"))
-        .join(sizes, "item_id")
+        .join(totals, "item_id")
         .select("doc_id", "item_id", (F.col("n_found") / F.col("n_windows")).alias("coverage"))
         .filter(F.col("coverage") >= COVER)
     )

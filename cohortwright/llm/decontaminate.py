@@ -5,6 +5,9 @@ the rest lower-case words. Windows of template words are hash-joined with those
 benchmark. A question counts as leaked where the windows of one alignment cover enough of
 it and its slots are filled consistently: each number, name or unit of the question
 always stands for the same one in the text.
+
+Windows made up mostly of placeholders would match anything, and questions shorter than a
+window may have none. Their plain words are looked for instead.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from cohortwright.llm.words import code_points, mix, shingle_hashes, span_hashes
 
 #: Template words of a window, and how many of them must be words.
 WINDOW, MIN_WORDS = 8, 5
+#: Words that a question needs to be looked for by its plain words.
+SHORTEST = 3
 #: Share of a question's windows that must be found, and of its slots that must agree.
 COVER, CONSISTENT = 0.5, 0.8
 UNITS = frozenset(
@@ -120,7 +125,7 @@ def telling(slots: np.ndarray, sure: np.ndarray, size: int) -> np.ndarray:
 def windows(text: str | None, flags: np.ndarray | None = None, sizes: tuple[int, ...] = ()) -> list[tuple[np.ndarray, ...]]:
     """(hashes, sizes, positions, slot values) of a question's windows, in one or more parts.
 
-    A question shorter than
+    Windows of plain words have negative sizes and positions. A question shorter than
     WINDOW is one window. With ``flags``, the text's windows of the given ``sizes`` whose
     first bits are flagged.
     """
@@ -137,16 +142,22 @@ def windows(text: str | None, flags: np.ndarray | None = None, sizes: tuple[int,
         at = np.flatnonzero(wanted)
         if len(at):
             held = np.zeros((len(at), WINDOW), np.uint64)
-            held[:, :size] = values[at[:, None] + np.arange(size)]
-            parts.append((hashes[at].view(np.int64), np.full(len(at), size), at, held.view(np.int64)))
+            if size > 0:
+                held[:, :size] = values[at[:, None] + np.arange(size)]
+            parts.append((hashes[at].view(np.int64), np.full(len(at), size), at if size > 0 else -1 - at, held.view(np.int64)))
 
     if flags is None:
         size = min(WINDOW, len(folded))
         add(shingle_hashes(folded, size), telling(values, folded_sure, size), size)
+        size = min(WINDOW, len(words))
+        if size >= SHORTEST:
+            add(~shingle_hashes(words, size), ~telling(slots, sure, size) if parts else np.ones(len(words) - size + 1, bool), -size)
         return parts
     for size in sizes:
-        if size <= len(folded):
+        if 0 < size <= len(folded):
             add(shingle_hashes(folded, size), telling(values, folded_sure, size), size)
+        elif 0 < -size <= len(words):
+            add(~shingle_hashes(words, -size), np.ones(len(words) + size + 1, bool), size)
     return parts
 
 
@@ -170,8 +181,9 @@ def _window_table(table: DataFrame, key: str, flags=None, sizes: tuple[int, ...]
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, coverage) of every benchmark item found in a document.
 
-    ``coverage`` is the share of the item's windows found. Null and empty items and
-    those without enough words besides their slots are never found.
+    ``coverage`` is the share of the item's windows found: of its template windows, or of
+    all with those of plain words, whichever is more. Null and empty items and those of
+    fewer than SHORTEST words are never found.
     """
     items = saved(_window_table(benchmark, "item_id").distinct())
     flags = np.zeros(1 << FILTER_BITS, bool)
@@ -188,12 +200,17 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         .agg(F.collect_set("item_at").alias("found"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
     )
     agreeing = F.size(F.array_distinct("pairs.item_slots")) >= CONSISTENT * F.size("pairs")
-    totals = items.groupBy("item_id").agg(F.countDistinct("at").alias("n_windows"))
+    totals = items.groupBy("item_id").agg(
+        F.countDistinct("at").alias("n_windows"), F.countDistinct(F.when(F.col("at") >= 0, F.col("at"))).alias("n_templates")
+    )
+    found = F.array_distinct(F.flatten(F.collect_list("found")))
+    share = F.size("found") / F.col("n_windows")
+    template_share = F.try_divide(F.size(F.filter("found", lambda at: at >= 0)), F.col("n_templates"))
     return (
         aligned.filter(agreeing)
         .groupBy("doc_id", "item_id")
-        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("n_found"))
+        .agg(found.alias("found"))
         .join(totals, "item_id")
-        .select("doc_id", "item_id", (F.col("n_found") / F.col("n_windows")).alias("coverage"))
+        .select("doc_id", "item_id", F.greatest(share, template_share).alias("coverage"))
         .filter(F.col("coverage") >= COVER)
     )

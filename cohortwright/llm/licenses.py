@@ -3,7 +3,8 @@
 A notice is short and its text long, so texts are cut into overlapping windows about as
 long as each template. Window and template share a band with high probability where the
 window holds the template; exact containment of the template's three-word shingles then
-decides. Everything runs as built-in Spark expressions.
+decides. Notices of related licenses differ in few shingles, so those that name the license
+and its version must all be there. Everything runs as built-in Spark expressions.
 """
 
 from __future__ import annotations
@@ -13,6 +14,14 @@ from pyspark.sql import functions as F
 
 from cohortwright.llm.tables import let
 
+#: Licenses with the same notices but for the name and version.
+GNU = [
+    ("GPL-2.0", "General", "2"),
+    ("GPL-3.0", "General", "3"),
+    ("LGPL-2.1", "Lesser General", "2.1"),
+    ("LGPL-3.0", "Lesser General", "3"),
+    ("AGPL-3.0", "Affero General", "3"),
+]
 #: Notices to look for: (license, text).
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
@@ -29,11 +38,14 @@ TEMPLATES = [
         "applicable law or agreed to in writing, software distributed under the License is distributed on an "
         "\"AS IS\" BASIS",
     ),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    (
-        "GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License",
+    *((name, f"This work is licensed under the GNU {kind} Public License, version {version}.") for name, kind, version in GNU),
+    *(
+        (
+            name,
+            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+            f"{kind} Public License as published by the Free Software Foundation, either version {version} of the License",
+        )
+        for name, kind, version in GNU
     ),
     (
         "BSD",
@@ -44,6 +56,12 @@ TEMPLATES = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 ]
+#: Where a notice has shingles of these, all of them must be found.
+NAMING = [
+    *(f"GNU {kind} Public" for _, kind, _ in GNU),
+    *(f"License, version {version}" for _, _, version in GNU),
+    *(f"version {version} of" for _, _, version in GNU),
+]
 #: Template lengths are rounded up to one of these; a window is half as long again and the
 #: next starts half a length on, so one window always holds the whole notice.
 LENGTHS = (6, 12, 24, 48, 96, 192, 384)
@@ -74,9 +92,10 @@ def bands(hashes: Column) -> Column:
 
 
 def template_table(spark: SparkSession, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
-    """(template, license, length, hashes, least) of the notices; the shortest have three words.
+    """(template, license, hashes, length, least, naming) of the notices; the shortest have three words.
 
-    ``least`` holds the shingles that give the bands their values.
+    ``least`` holds the shingles that give the bands their values, ``naming`` those that
+    must be found.
     """
     rows = [(i, name, text) for i, (name, text) in enumerate(templates)]
     table = spark.createDataFrame(rows, "template int, license string, text string")
@@ -88,7 +107,9 @@ def template_table(spark: SparkSession, templates: list[tuple[str, str]] = TEMPL
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
         lambda j: F.array_min(F.transform("hashes", lambda h: F.struct(F.xxhash64(h, j), h.alias("h"))))["h"],
     )
-    return table.select("*", F.coalesce(*long_enough, F.size("hashes") + 2).alias("length"), least.alias("least"))
+    naming = F.array_intersect("hashes", F.flatten(F.array(*(shingles(F.lit(phrase)) for phrase in NAMING))))
+    length = F.coalesce(*long_enough, F.size("hashes") + 2)
+    return table.select("*", length.alias("length"), least.alias("least"), naming.alias("naming"))
 
 
 def find_licenses(
@@ -118,8 +139,8 @@ def find_licenses(
         .filter(F.exists("window", lambda h: h.isin(found[0])))
         .select("doc_id", "length", "first_word", "window", F.posexplode(bands(F.col("window"))).alias("band", "value"))
     )
-    keys = table.select("template", "license", "hashes", "length", F.posexplode(bands(F.col("hashes"))).alias("band", "value"))
-    pairs = windows.join(keys.hint("broadcast"), ["length", "band", "value"])
+    keys = table.select("template", "license", "hashes", "naming", "length", F.posexplode(bands(F.col("hashes"))).alias("band", "value"))
+    pairs = windows.join(keys.hint("broadcast"), ["length", "band", "value"]).filter(F.size(F.array_except("naming", "window")) == 0)
     share = F.size(F.array_intersect("hashes", "window")) / F.size("hashes")
     return (
         pairs.select("doc_id", "license", "first_word", share.alias("containment"))

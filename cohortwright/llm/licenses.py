@@ -22,6 +22,18 @@ GNU = [
     ("LGPL-3.0", "Lesser General", "3"),
     ("AGPL-3.0", "Affero General", "3"),
 ]
+CREATIVE_COMMONS = [
+    (f"{short} {version}", f"{long} {version}")
+    for version, no_changes in (("3.0", "NoDerivs"), ("4.0", "NoDerivatives"))
+    for short, long in (
+        ("BY", "Attribution"),
+        ("BY-SA", "Attribution-ShareAlike"),
+        ("BY-ND", f"Attribution-{no_changes}"),
+        ("BY-NC", "Attribution-NonCommercial"),
+        ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+        ("BY-NC-ND", f"Attribution-NonCommercial-{no_changes}"),
+    )
+]
 #: Notices to look for: (license, text).
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
@@ -52,19 +64,31 @@ TEMPLATES = [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met",
     ),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("ISC", "Licensed under the ISC License."),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted",
+    ),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights"),
+    *((f"CC-{short.replace(' ', '-')}", f"Licensed under CC {short}.") for short, _ in CREATIVE_COMMONS),
+    *((f"CC-{short.replace(' ', '-')}", f"This work is licensed under a Creative Commons {long}") for short, long in CREATIVE_COMMONS),
+    ("All rights reserved", "All rights reserved."),
 ]
 #: Where a notice has shingles of these, all of them must be found.
 NAMING = [
     *(f"GNU {kind} Public" for _, kind, _ in GNU),
     *(f"License, version {version}" for _, _, version in GNU),
     *(f"version {version} of" for _, _, version in GNU),
+    *(f"Commons {long}" for _, long in CREATIVE_COMMONS),
 ]
 #: Template lengths are rounded up to one of these; a window is half as long again and the
 #: next starts half a length on, so one window always holds the whole notice.
-LENGTHS = (6, 12, 24, 48, 96, 192, 384)
+LENGTHS = (4, 6, 12, 24, 48, 96, 192, 384)
 #: Bands of one hash each. A window that holds a template shares at least a fifth of their
 #: joint shingles with it, so 40 bands miss it once in 7,500 times; at the usual third,
 #: once in ten million.

@@ -6,7 +6,8 @@ times the epochs allowed; what it lacks goes to its siblings by their weights, a
 what all of them cannot give goes up, to the siblings of their parent.
 
 Each leaf then gives a prefix of its documents in an order drawn anew for every epoch:
-whole epochs first, and of the last one the documents that fit in what is left.
+whole epochs first, and of the last one the documents that fit in what is left. The next
+document is taken, too, where that comes closer to the budget.
 """
 
 from __future__ import annotations
@@ -132,5 +133,6 @@ def mix(
     sofar = Window.partitionBy(*names).orderBy("_draw", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     edge = cut.filter(at_end).withColumn("_sum", F.col("_before") + F.sum("_tokens").over(sofar))
     uses = cut.filter(~at_end).select(*columns, (F.col("_whole") + inside.cast("int")).alias("_uses"))
-    uses = uses.unionByName(edge.select(*columns, (F.col("_whole") + (F.col("_sum") <= F.col("_rest")).cast("int")).alias("_uses")))
+    closer = (F.col("_sum") <= F.col("_rest")) | (F.col("_sum") - F.col("_tokens") / 2 < F.col("_rest"))
+    uses = uses.unionByName(edge.select(*columns, (F.col("_whole") + closer.cast("int")).alias("_uses")))
     return uses.filter("_uses > 0").select(*columns, F.explode(F.expr("sequence(0, _uses - 1)")).alias("epoch"))

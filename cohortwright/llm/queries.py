@@ -6,7 +6,7 @@ table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwright.llm import (
@@ -17,6 +17,7 @@ from cohortwright.llm import (
     mixing,
     neighbours,
     passages,
+    personal_data,
     quality,
     token_counts,
     toxicity,
@@ -104,3 +105,18 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage of 50 words or more that a shorter document holds, too."""
     return passages.find_passages(_table(spark, folder, "documents"))
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data: counts, all spans, and a digest of those told by form alone."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents").select("doc_id", "text"), column="spans")
+    plain = F.filter("spans", lambda s: s["kind"].isin(*personal_data.PLAIN_KINDS))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, personal_data.PLAIN_KINDS), F.sha2(_listed(plain), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))

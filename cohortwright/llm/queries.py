@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cohortwright.llm import (
     copies,
     decontaminate,
+    filter_audit,
     html_text,
     licenses,
     mixing,
@@ -120,3 +121,8 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select("doc_id", *map(count, personal_data.PLAIN_KINDS), F.sha2(_listed(plain), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five corpus filters remove in every order, for each language."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))

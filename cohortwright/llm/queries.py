@@ -19,6 +19,7 @@ from cohortwright.llm import (
     neighbours,
     passages,
     personal_data,
+    phrases,
     quality,
     token_counts,
     toxicity,
@@ -126,3 +127,8 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five corpus filters remove in every order, for each language."""
     return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def corpus_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words go together most."""
+    return phrases.find_phrases(_table(spark, folder, "documents"))

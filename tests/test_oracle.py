@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from cohortwright.plans import jobs
+from cohortwright.plans import jobs, trajectories
 from cohortwright.plans.sql import oracle_queries
 from tests.compare import assert_same_rows, duck, rows_of, rows_of_pandas
 
@@ -22,7 +22,8 @@ SQL = oracle_queries()
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_job_matches_sql(spark, name, scale):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
-    df = getattr(jobs, name)(spark, folder)
+    job = getattr(jobs, name, None) or getattr(trajectories, name)
+    df = job(spark, folder)
     expected = duck(folder, SQL[name])
     assert list(df.columns) == list(expected.columns)
     assert_same_rows(rows_of(df), rows_of_pandas(expected), ordered=name in ORDERED)

@@ -44,6 +44,12 @@ def select_final(df: DataFrame, key: str, final_cols: Sequence[str]) -> DataFram
     return df.select(k, *[c for c in cols if c != k])
 
 
+def rename_columns(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """Columns under new names; a name that is not stored is an error."""
+    _require(df, *names)
+    return df.withColumnsRenamed(dict(names))
+
+
 def drop_nulls(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Drop rows where any ``subset`` column (all columns if omitted) is NULL or NaN.
 

@@ -63,14 +63,15 @@ def rename_codes(
     return filter_codes(df, code_col, list(typed)).select(*cols)
 
 
-def _cell(how: str, code_col: str, code, value_col: str, order_col: str | None) -> Column:
+def _cell(how: str, code_col: str, code, value_col: str, order_col: str | Sequence[str] | None) -> Column:
     is_code = F.lit(False) if code is None else F.col(code_col) == F.lit(code)
     v = F.col(value_col)
     if how in ("last", "first"):
         if order_col is None:
             raise ValueError(f"pivot '{how}' needs an order column")
         # Rows that do not qualify get a NULL ordering, which max_by/min_by skip.
-        order = F.when(is_code & is_value(v), F.col(order_col))
+        place = F.col(order_col) if isinstance(order_col, str) else F.struct(*order_col)
+        order = F.when(is_code & is_value(v), place)
         return F.max_by(v, order) if how == "last" else F.min_by(v, order)
     if how == "count":
         return F.count(F.when(is_code & is_value(v), F.lit(1)))
@@ -85,19 +86,21 @@ def pivot(
     value_col: str,
     aliases: Mapping,
     how: str = "last",
-    order_col: str | None = "seq",
+    order_col: str | Sequence[str] | None = "seq",
 ) -> DataFrame:
     """One row per key having any row of a requested code; one column per alias.
 
     ``how``: ``last``/``first`` take the value with the largest/smallest
-    ``order_col`` among non-NULL values (infinity counts); ``count`` counts
+    ``order_col`` among non-NULL values (infinity counts), where a list of
+    columns orders by each in turn and NULL comes first; ``count`` counts
     such values (0, never NULL); ``mean``/``sum``/``min``/``max`` use finite
     values only.  A requested code that never occurs, or cannot be a value of
     the code column, gives an all-NULL (or all-0) column.
     """
     if how not in PIVOT_AGGREGATES:
         raise ValueError(f"unknown pivot aggregate {how!r}; use one of {PIVOT_AGGREGATES}")
-    for c in (key, value_col) + ((order_col,) if how in ("last", "first") else ()):
+    ordered = [order_col] if isinstance(order_col, str) or order_col is None else list(order_col)
+    for c in (key, value_col, *(ordered if how in ("last", "first") else ())):
         if c not in df.columns:
             raise ValueError(f"no column named {c}")
     typed = list(zip(_typed_codes(df, code_col, list(aliases)), aliases.values(), strict=True))

@@ -22,10 +22,13 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from cohortwright.functions import codes
 from cohortwright.operators.clean import select_final
@@ -33,18 +36,30 @@ from cohortwright.operators.joins import join_left_key
 from cohortwright.operators.quality import assert_unique_keys
 from cohortwright.plans.spec import CohortSpec, TableSpec, apply_steps, fingerprint
 from cohortwright.session import file_listing, path_exists, read_marker, read_text, write_text
-from cohortwright.sources.parquet import scan_parquet
+from cohortwright.sources.formats import scan_source
 from cohortwright.sources.schemas import HOSPITAL_SCHEMAS
 from cohortwright.sources.sinks import sink_parquet
 
 CHECKPOINT_MARKER = "_COMPLETE"
 
 
+@contextmanager
+def _named(table: str) -> Iterator[None]:
+    """Errors on the way tell which ``table`` they come from."""
+    try:
+        yield
+    except Exception as e:
+        raise ValueError(f"table {table}: {e}") from e
+
+
 def load_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
-    """Read the key, listed and helper columns with the declared schema."""
-    schema = HOSPITAL_SCHEMAS.get(spec.name)
-    cols = [spec.key, *[c for c in (*spec.columns, *spec.helpers) if c != spec.key]]
-    return scan_parquet(spark, spec.path, cols, schema)
+    """Read the key, listed and helper columns in the declared format and with the declared types.
+
+    A specification without a schema takes that of the hospital table of its name.
+    """
+    schema = T.StructType.fromDDL(spec.schema) if spec.schema else HOSPITAL_SCHEMAS.get(spec.name)
+    cols = [spec.key, *[c for c in dict.fromkeys((*spec.columns, *spec.helpers)) if c != spec.key]]
+    return scan_source(spark, spec.format, spec.path, cols, schema)
 
 
 def reduce_table(spark: SparkSession, spec: TableSpec, keys: DataFrame | None = None) -> DataFrame:
@@ -53,12 +68,14 @@ def reduce_table(spark: SparkSession, spec: TableSpec, keys: DataFrame | None =
     With ``keys`` (one column named like the key) only those keys' rows are
     read and reduced (a semi join, broadcast by AQE when the key set is small).
     """
-    df = load_table(spark, spec)
-    if keys is not None:
-        df = df.join(keys, on=spec.key, how="left_semi")
-    df = apply_steps(df, spec.key, spec.steps)
+    with _named(spec.name):
+        df = load_table(spark, spec)
+        if keys is not None:
+            df = df.join(keys, on=spec.key, how="left_semi")
+        df = apply_steps(df, spec.key, spec.steps)
     drop = [c for c in spec.helpers if c in df.columns and c not in spec.columns]
-    return df.drop(*drop) if drop else df
+    df = df.drop(*drop) if drop else df
+    return df.withColumnRenamed(spec.key, spec.join_as) if spec.join_as else df
 
 
 def table_fingerprint(spark: SparkSession, spec: TableSpec) -> str:
@@ -101,7 +118,9 @@ def checkpointed_reduction(
     if info and info.get("fingerprint") == fp and path_exists(spark, info["path"]):
         return spark.read.parquet(info["path"]), CheckpointResult(spec.name, info["path"], True, base)
     attempt = f"{base}/attempt-{uuid.uuid4().hex[:12]}"
-    reduce_table(spark, spec).write.mode("errorifexists").parquet(attempt)
+    reduced = reduce_table(spark, spec)
+    with _named(spec.name):
+        reduced.write.mode("errorifexists").parquet(attempt)
     write_text(spark, marker, json.dumps({"fingerprint": fp, "path": attempt, "table": spec.name}))
     return spark.read.parquet(attempt), CheckpointResult(spec.name, attempt, False, base)
 

@@ -14,6 +14,7 @@ import functools
 import hashlib
 import logging
 from concurrent.futures import ThreadPoolExecutor
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from cohortwright.plans import incremental, matching, presets, twins
 from cohortwright.plans.cohort import build_cohort as run_cohort
 from cohortwright.plans import cohort as cohort_plan
 from cohortwright.plans.cohort import checkpointed_reduction, cohort_frame
+from cohortwright.plans.config import load_config
 from cohortwright.plans.spec import Step, TableSpec
 from cohortwright.session import new_run_dir, work_root
 from cohortwright.sources.parquet import nan_to_null, scan_table
@@ -347,6 +349,20 @@ def checkpoint_resume(spark: SparkSession, folder: str) -> DataFrame:
     return df
 
 
+SHOP_FEATURES = str(resources.files("cohortwright.plans") / "shop_features.json")
+
+
+def features_from_config(spark: SparkSession, folder: str, config: str = SHOP_FEATURES) -> DataFrame:
+    """The feature table that a configuration file describes, written as Parquet.
+
+    The bundled file asks for one row per customer of a shop. See
+    :mod:`cohortwright.plans.config` for the form of such files.
+    """
+    spec = load_config(config, folder)
+    cohort_frame(spark, spec)  # unknown tables and columns stop the job before it writes anything
+    return spark.read.parquet(run_cohort(spark, spec, new_run_dir(spark, "features")).output)
+
+
 def cohort_missingness(spark: SparkSession, folder: str) -> DataFrame:
     """Per cohort column: non-NULL rows, cohort rows and share."""
     cohort = cohort_frame(spark, presets.hospital_cohort(folder))

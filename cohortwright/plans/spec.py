@@ -49,7 +49,10 @@ class TableSpec:
 
     ``columns`` are the listed columns kept in the result (besides the key);
     ``helpers`` are loaded only for the steps (sort keys, tie-breaks) and
-    dropped afterwards.  ``path`` is a Parquet file or folder.
+    dropped afterwards.  ``path`` is a file or folder in ``format`` (parquet,
+    csv or arrow), whose column types ``schema`` declares, such as
+    ``"id bigint, name string"``.  ``join_as`` names the key in the result,
+    for tables that call it otherwise than the spine does.
     """
 
     name: str
@@ -58,6 +61,9 @@ class TableSpec:
     columns: tuple[str, ...]
     steps: tuple[Step, ...] = ()
     helpers: tuple[str, ...] = ()
+    format: str = "parquet"
+    schema: str | None = None
+    join_as: str | None = None
 
     def to_dict(self) -> dict:
         d = asdict(self)
@@ -101,7 +107,7 @@ def _step(d: Mapping) -> Step:
 
 
 def table_spec_from_dict(d: Mapping, key: str | None = None) -> TableSpec:
-    """A :class:`TableSpec` from plain data: name, path, key, columns, steps, helpers."""
+    """A :class:`TableSpec` from plain data: its fields by name, all but name, path and columns optional."""
     missing = [f for f in ("name", "path", "columns") if f not in d]
     if missing:
         raise ValueError(f"table spec lacks {', '.join(missing)}")
@@ -112,6 +118,9 @@ def table_spec_from_dict(d: Mapping, key: str | None = None) -> TableSpec:
         columns=tuple(d["columns"]),
         steps=tuple(_step(s) for s in d.get("steps", ())),
         helpers=tuple(d.get("helpers", ())),
+        format=d.get("format", "parquet"),
+        schema=d.get("schema"),
+        join_as=d.get("join_as"),
     )
 
 
@@ -220,6 +229,7 @@ STEPS: dict[str, StepFn] = {
     "fill_nulls": lambda df, key, values: clean.fill_nulls(df, values),
     "drop_nulls": lambda df, key, subset=None: clean.drop_nulls(df, subset),
     "replace_sentinels": lambda df, key, code_col: clean.replace_sentinels(df, code_col),
+    "rename_columns": lambda df, key, names: clean.rename_columns(df, names),
     "distinct": lambda df, key: df.where(F.col(key).isNotNull()).distinct(),
     "pivot": lambda df, key, code_col, value_col, aliases, how="last", order_col="seq": pivot.pivot(
         df, key, code_col, value_col, aliases, how, order_col

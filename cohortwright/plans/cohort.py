@@ -38,7 +38,7 @@ from cohortwright.plans.spec import CohortSpec, TableSpec, apply_steps, fingerpr
 from cohortwright.session import file_listing, path_exists, read_marker, read_text, write_text
 from cohortwright.sources.formats import scan_source
 from cohortwright.sources.schemas import HOSPITAL_SCHEMAS
-from cohortwright.sources.sinks import sink_parquet
+from cohortwright.sources.sinks import write_version
 
 CHECKPOINT_MARKER = "_COMPLETE"
 
@@ -164,7 +164,7 @@ def build_cohort(spark: SparkSession, spec: CohortSpec, workdir: str, parallel_t
     spine = reduced[spec.spine.name]
     joined = join_reduced(spine, [reduced[t.name] for t in spec.tables], spec.key)
     cohort = select_final(derive_features(joined, spec), spec.key, spec.final_cols)
-    out = sink_parquet(cohort, f"{workdir.rstrip('/')}/output")
+    out = write_version(cohort, f"{workdir.rstrip('/')}/output")
     return CohortRun(out, results)
 
 

@@ -20,7 +20,7 @@ from cohortwright.functions.values import is_value
 from cohortwright.plans.cohort import cohort_frame
 from cohortwright.plans.spec import CohortSpec
 from cohortwright.session import new_run_dir
-from cohortwright.sources.keyed import KeyedTable, merge_keep_largest
+from cohortwright.sources.keyed import KeyedTable, keep_largest
 
 LAB_KEYS = ["pseudo_id", "lab_code"]
 
@@ -38,10 +38,8 @@ def usable_lab_rows(labs: DataFrame) -> DataFrame:
 
 def merge_lab_batch(store: KeyedTable, batch: DataFrame, tag: str | None = None) -> str | None:
     """Merge one batch into the latest-value table; a row wins only with a larger seq."""
-    if tag is not None and store.last_tag() == tag:
-        return None
-    merged = merge_keep_largest(store.read(), usable_lab_rows(batch), LAB_KEYS, "last_seq")
-    return store.replace(merged, tag)
+    latest = keep_largest(usable_lab_rows(batch), LAB_KEYS, ["last_seq"])
+    return store.upsert(latest, tag=tag, largest="last_seq")
 
 
 def replay_batches(labs: DataFrame, store: KeyedTable, batches: Mapping[str, Column]) -> DataFrame:

@@ -54,6 +54,13 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p))
 
 
+def rename(spark: SparkSession, old: str, new: str) -> None:
+    """Rename a file or folder on its own file system."""
+    fs, source = _fs(spark, old)
+    if not fs.rename(source, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(new)):
+        raise OSError(f"could not rename {old} to {new}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (markers, manifests) through the Hadoop file system.
 

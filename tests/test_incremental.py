@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from cohortwright.plans import presets
 from cohortwright.plans.cohort import cohort_frame
 from cohortwright.plans.incremental import LAB_KEYS, merge_lab_batch, update_cohort, usable_lab_rows
+from cohortwright.session import file_listing
+from cohortwright.sources import keyed
 from cohortwright.sources.keyed import KeyedTable
 from cohortwright.sources.schemas import HOSPITAL_SCHEMAS
+from cohortwright.sources.sinks import complete_versions
 from tests.builders import HAND_WORKED_COHORT, hand_worked_rows, write_tables
 from tests.compare import assert_same_rows, rows_of
 
@@ -28,6 +31,39 @@ def test_keyed_upsert_delete_and_tags(spark, tmp_path):
     assert sorted(tuple(r) for r in store.read().collect()) == [(2, "B"), (3, "c")]
 
 
+def written(spark, path: str) -> int:
+    return sum(length for _, length, _ in file_listing(spark, path))
+
+
+def test_a_small_merge_writes_in_proportion_to_the_batch(spark, tmp_path):
+    store = KeyedTable(spark, str(tmp_path / "kt"), ["k"])
+    table = spark.range(200_000).selectExpr("id as k", "uuid() as v").coalesce(1)
+    whole = store.replace(table)
+    path = store.upsert(spark.createDataFrame([(i, "new") for i in range(100)], "k bigint, v string").coalesce(1))
+    assert written(spark, path) < written(spark, whole) / 1000
+    assert store.read().where("v = 'new'").count() == 100
+    assert store.read().count() == 200_000
+
+
+def test_many_merges_equal_a_dictionary(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MOST_CHANGES", 3)
+    rng = random.Random(5)
+    store, expected = KeyedTable(spark, str(tmp_path / "kt"), ["k"]), {i: "first" for i in range(3000)}
+    store.replace(spark.createDataFrame(list(expected.items()), "k bigint, v string").selectExpr("k", "v", "uuid() as u"))
+    kinds = set()
+    for merge in range(8):
+        new = {rng.randrange(3100): f"merge {merge}" for _ in range(5000 if merge == 6 else 3)}
+        gone = set(rng.sample(range(3000), 2)) - set(new)
+        updates = spark.createDataFrame(list(new.items()), "k bigint, v string").selectExpr("k", "v", "uuid() as u").coalesce(1)
+        store.upsert(updates, spark.createDataFrame([(k,) for k in gone], "k bigint").coalesce(1))
+        expected = {k: v for k, v in expected.items() if k not in gone} | new
+        meta = next(complete_versions(spark, store.folder))[1]
+        kinds.add((meta["whole"], meta["joined"]))
+        assert {r["k"]: r["v"] for r in store.read().collect()} == expected
+        assert store.read().count() == len(expected)
+    assert kinds == {(False, False), (False, True), (True, False)}
+
+
 def test_lab_batches_in_any_order_equal_whole_rule(spark, tmp_path):
     rnd = random.Random(7)
     t0 = dt.datetime(2020, 1, 1)

@@ -12,7 +12,7 @@ from cohortwright.session import read_marker, write_text
 from cohortwright.sources.arrow_ipc import scan_arrow_ipc
 from cohortwright.sources.csv import scan_csv
 from cohortwright.sources.parquet import scan_parquet
-from cohortwright.sources.sinks import COMPLETE_MARKER, read_latest, sink_parquet
+from cohortwright.sources.sinks import COMPLETE_MARKER, read_latest, write_version
 
 TWO = T.StructType([T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())])
 
@@ -54,13 +54,13 @@ def test_arrow_columns_are_matched_by_name_in_every_file(spark, tmp_path):
 
 def test_half_written_markers_count_as_absent(spark, tmp_path):
     folder = str(tmp_path / "out")
-    sink_parquet(spark.range(3), folder)
-    newer = sink_parquet(spark.range(5), folder)
+    write_version(spark.range(3), folder)
+    newer = write_version(spark.range(5), folder)
     assert read_latest(spark, folder).count() == 5
     write_text(spark, f"{newer}/{COMPLETE_MARKER}", "")  # as a stopped write would leave it
     assert read_marker(spark, f"{newer}/{COMPLETE_MARKER}") is None
     assert read_latest(spark, folder).count() == 3
-    sink_parquet(spark.range(7), folder)
+    write_version(spark.range(7), folder)
     assert read_latest(spark, folder).count() == 7
 
 

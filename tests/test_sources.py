@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from cohortwright.session import write_text
-from cohortwright.sources import read_latest, sink_parquet
+from cohortwright.sources import read_latest, sink_parquet, write_version
 from cohortwright.sources.arrow_ipc import scan_arrow_ipc
 from cohortwright.sources.csv import scan_csv
 from cohortwright.sources.jdbc import scan_sql
@@ -75,9 +75,9 @@ def test_scan_sql_needs_query_or_table(spark):
 def test_sink_versions_and_partial_writes(spark, tmp_path):
     folder = str(tmp_path / "out")
     df1 = spark.createDataFrame([(1, " a "), (1, " a "), (2, None), (3, "")], "k bigint, s string")
-    p1 = sink_parquet(df1, folder)
+    p1 = write_version(df1, folder)
     assert_same_rows(rows_of(read_latest(spark, folder)), rows_of(df1))
-    p2 = sink_parquet(df1.where("k = 1"), folder)
+    p2 = write_version(df1.where("k = 1"), folder)
     assert p2 != p1
     assert read_latest(spark, folder).count() == 2
     # A version without its completion marker (an interrupted write) is skipped.
@@ -86,3 +86,19 @@ def test_sink_versions_and_partial_writes(spark, tmp_path):
     assert read_latest(spark, folder).count() == 2
     write_text(spark, f"{tmp_path}/marker.txt", "ok")
     assert (tmp_path / "marker.txt").read_text() == "ok"
+
+
+def test_sink_replaces_its_own_output_and_nothing_else(spark, tmp_path):
+    folder = str(tmp_path / "out")
+    notes = spark.createDataFrame([(1, " é "), (1, " é "), (2, None), (3, "")], "k bigint, s string")
+    assert sink_parquet(notes, folder) == folder
+    assert_same_rows(rows_of(spark.read.parquet(folder)), rows_of(notes))
+    # The new output may be made from the earlier one.
+    sink_parquet(spark.read.parquet(folder).where("k = 1"), folder)
+    assert_same_rows(rows_of(spark.read.parquet(folder)), [(1, " é "), (1, " é ")])
+    other = tmp_path / "other"
+    other.mkdir()
+    (other / "letter.txt").write_text("not an output")
+    with pytest.raises(FileExistsError):
+        sink_parquet(notes, str(other))
+    assert [p.name for p in other.iterdir()] == ["letter.txt"]

@@ -588,11 +588,12 @@ def readmission_within_30d(spark: SparkSession, folder: str) -> DataFrame:
     adm = _t(spark, folder, "admission_log", [KEY, "admission_id", "admission_date"]).select(
         KEY, "admission_id", parse_datetime_col("admission_date").alias("d")
     )
-    adm = adm.where(F.col("d").isNotNull()).join(_spine(spark, folder, []), KEY, "left_semi")
     rank = F.dense_rank().over(Window.partitionBy(KEY).orderBy("d", "admission_id"))
     out = (
-        adm.withColumn("__rank", rank)
+        adm.where(F.col("d").isNotNull())
+        .withColumn("__rank", rank)
         .where(F.col("__rank") <= 2)
+        .join(_spine(spark, folder, []), KEY, "left_semi")
         .groupBy(KEY)
         .agg(
             F.min(F.when(F.col("__rank") == 1, F.col("d"))).alias("first_admission"),

@@ -7,8 +7,8 @@ Similarity:
   level) whenever another patient has that profile; a patient alone in the
   profile is matched among all patients (``level`` 1 instead of 0);
 * among those, the twin is nearest in standardised ``age``, ``bmi`` and
-  ``systolic`` (Euclidean distance on z-scores; an unknown age counts as the
-  mean), ties going to the smaller ``pseudo_id``.
+  ``systolic`` (Euclidean distance on z-scores; an unknown or infinite value
+  counts as the mean), ties going to the smaller ``pseudo_id``.
 
 The search is exact and never builds all pairs of a group:
 
@@ -43,12 +43,17 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortwright.functions.values import is_finite
+
 PROFILE = ("sex", "smoker", "diabetes", "ace", "beta")
 COORDS = ("age", "bmi", "systolic")
 _Z = ("__z0", "__z1", "__z2")
 
 
 def _prepare(cohort: DataFrame, key: str) -> DataFrame:
+    # An infinite value says as little about a patient as a missing one.
+    finite = {c: F.when(is_finite(F.col(c).cast("double")), F.col(c)) for c in COORDS}
+    cohort = cohort.withColumns(finite)
     stats = cohort.agg(
         *[F.avg(c).alias(f"m_{c}") for c in COORDS], *[F.stddev_pop(c).alias(f"s_{c}") for c in COORDS]
     ).first()

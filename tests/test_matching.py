@@ -43,3 +43,10 @@ def test_nearest_twins_match_brute_force(spark):
         assert abs(got[ids[i]][1] - np.sqrt(best)) < 1e-9
     assert got[9999][2] == 1
     assert got[1000][1] == 0.0 and got[1000][0] == 5000
+
+
+def test_an_infinite_value_counts_as_unknown(spark):
+    rows = [(1, 0, 50, 0, float("inf"), 0, 120.0, 0, 0), (2, 0, 50, 0, 25.0, 0, 120.0, 0, 0), (3, 0, 50, 0, 40.0, 0, 180.0, 0, 0)]
+    schema = "pseudo_id bigint, sex int, age int, smoker int, bmi double, diabetes int, systolic double, ace int, beta int"
+    found = matching.nearest_twins(spark.createDataFrame(rows, schema), "pseudo_id")
+    assert {r[0] for r in found.collect()} == {1, 2, 3}

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from cohortwright.plans import twins
+from cohortwright.plans import jobs, twins
 
 
 def _cohort(spark, n=4000, seed=11):
@@ -54,3 +55,26 @@ def test_twins_do_not_depend_on_layout(spark):
     for x, y in zip(a, b):
         for p, q in zip(x, y):
             assert (p is None and q is None) or (p is not None and q is not None and abs(p - q) <= 1e-6 * max(1.0, abs(p)))
+
+
+def test_twins_follow_the_quantiles_of_a_skewed_column_and_copy_nobody(spark):
+    rnd = random.Random(3)
+    values = [round(20 + rnd.expovariate(0.2), 1) for _ in range(3000)]
+    rows = [(i % 2 if i else None, 50, 0, v, 0, 120.0 + i % 7, 0, None, 0, None) for i, v in enumerate(values)]
+    schema = "sex int, age int, smoker int, bmi double, diabetes int, systolic double, ace int, survival_s bigint, beta int, creatinine double"
+    real = spark.createDataFrame(rows, schema)
+    synthetic = twins.generate(spark, twins.fit(real), seed=5).select(*real.columns)
+    shares = [0.01, 0.25, 0.5, 0.75, 0.99]
+    expected, found = (df.select(F.percentile_approx("bmi", shares)).first()[0] for df in (real, synthetic))
+    assert found == pytest.approx(expected, rel=0.05)
+    assert synthetic.intersect(real).count() == 0
+
+
+def test_no_patients_give_no_twins(spark):
+    assert twins.generate(spark, twins.fit(_cohort(spark, n=1).limit(0)), seed=1).count() == 0
+
+
+def test_no_twin_of_the_hospital_cohort_equals_a_patient(spark, sf0001):
+    synthetic = jobs.synthetic_twin_cohort(spark, sf0001).drop("synthetic_id")
+    real = jobs.derive_features(spark, sf0001).select(*synthetic.columns)
+    assert synthetic.intersect(real).count() == 0

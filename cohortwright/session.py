@@ -16,6 +16,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+#: Folders that this process named and may therefore delete.
+_MADE: set[str] = set()
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job outputs, from ``spark.checkpoint.dir``."""
     sc = spark.sparkContext
@@ -32,7 +36,9 @@ def work_root(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder under the shared work root."""
-    return f"{work_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
+    path = f"{work_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
+    _MADE.add(path)
+    return path
 
 
 def _fs(spark: SparkSession, path: str):
@@ -54,6 +60,15 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p))
 
 
+def remove_run_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`new_run_dir` named in this session."""
+    if path not in _MADE:
+        raise ValueError(f"{path} was not made here")
+    _MADE.remove(path)
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def rename(spark: SparkSession, old: str, new: str) -> None:
     """Rename a file or folder on its own file system."""
     fs, source = _fs(spark, old)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -38,24 +38,36 @@ BY_ELEMENT = {
     "article": 5.0, "main": 3.0, "nav": -12.0, "footer": -12.0, "aside": -12.0, "form": -12.0, "menu": -12.0,
     "dialog": -12.0, "head": -20.0, "header": -6.0, "figure": -1.0,
 }
-_BOILERPLATE = re.compile(
-    r"""(?:^|[\s"'=_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer"""
-    r"""|header|login|masthead|menu|modal|navbar|nav|navigation|newsletter|notice|pagination|popup|promo|related"""
-    r"""|replies|respond|share|sharing|sidebar|signup|social|sponsor(?:ed)?|subscribe|toolbar|widget|complementary"""
-    r"""|contentinfo|search)(?:$|[\s"'_\d-])""",
-    re.I,
+#: Elements that never hold the article, whatever share of the page they have.
+ALWAYS_FRAMES = {"nav", "footer", "aside", "menu", "dialog", "head"}
+#: Words of class names, ids and roles that name a frame around the article.
+FRAME_WORDS = set(
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
+    "cookie cookies disclaimer footer header login masthead menu modal nav navbar navigation newsletter notice pagination "
+    "popup promo related replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar "
+    "widget".split()
 )
-_CONTENT = re.compile(r"""(?:^|[\s"'=_-])(?:article|body|content|entry|main|post|story|text)(?:$|[\s"'_-])""", re.I)
+#: Words that may go with them. Any other word changes the meaning: "no-sidebar" is no sidebar.
+PLAIN_WORDS = set(
+    "area bar block bottom box buttons container form global group inner item items left links list main page panel posts "
+    "primary right secondary section site slot top unit wrap wrapper".split()
+)
+CONTENT_WORDS = set("article body content entry main post story text".split())
 _HINTS = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _HIDDEN = re.compile(r"""\shidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(eq=False)
 class Node:
-    """A block-level element, by its place in the document tree."""
+    """A block-level element, by its place in the document tree, with what it and its content hold."""
 
     above: Node | None = None
     depth: int = 0
+    element: str = ""
+    hint: float = 0.0
+    letters: int = 0
+    titles: int = 0
+    leaning: float = 0.0
 
 
 def distance(a: Node, b: Node) -> int:
@@ -79,25 +91,53 @@ class Block:
     text: str = ""
 
 
+def names_frame(name: str) -> bool:
+    """Whether a whole class name, id or role stands for a frame around the article."""
+    words = set(re.findall("[a-z]+", name.lower()))
+    return not words.isdisjoint(FRAME_WORDS) and words <= FRAME_WORDS | PLAIN_WORDS
+
+
 def hint(element: str, attributes: str, in_article: bool) -> float:
     """How much an element's name and attributes speak for content."""
     score = 0.0 if element == "header" and in_article else BY_ELEMENT.get(element, 0.0)
     if attributes and len(attributes) > 3 and element not in ("body", "html"):
-        named = " ".join(_HINTS.findall(attributes))
-        if named:
-            score += -12.0 if _BOILERPLATE.search(named) else 2.0 if _CONTENT.search(named) else 0.0
+        names = " ".join(_HINTS.findall(attributes)).replace('"', " ").replace("'", " ").split()
+        if any(map(names_frame, names)):
+            score -= 12.0
+        elif any(not CONTENT_WORDS.isdisjoint(re.findall("[a-z]+", name.lower())) for name in names):
+            score += 2.0
         if _HIDDEN.search(attributes):
             score -= 12.0
     return score
 
 
+def settle_leanings(nodes: list[Node]) -> None:
+    """Give every element the sum of the hints from itself and what surrounds it.
+
+    A frame does not hold most of the page's text together with its title. Where one does by
+    its name, as a form or a "header" around the whole page, the name does not count.
+    """
+    for node in reversed(nodes[1:]):
+        node.above.letters += node.letters
+        node.above.titles += node.titles
+    page = nodes[0]
+    for node in nodes[1:]:
+        holds_page = 2 * node.letters > page.letters and (node.titles > 0 or not page.titles)
+        is_frame = node.hint < 0 and not (holds_page and node.element not in ALWAYS_FRAMES)
+        node.leaning = node.above.leaning + (node.hint if is_frame or node.hint > 0 else 0.0)
+
+
 def blocks(html: str) -> list[Block]:
     """The page's text blocks, character references decoded and white space joined."""
     found: list[Block] = []
-    #: Open elements: name, leaning with what surrounds it, block-level element, whether in an article.
-    opened: list[tuple[str, float, Node, bool]] = [("", 0.0, Node(), False)]
+    nodes = [Node()]
+    #: Open elements: name, leaning of what runs on in the line, block-level element, whether in an article.
+    opened: list[tuple[str, float, Node, bool]] = [("", 0.0, nodes[0], False)]
+    n_opened: Counter[str] = Counter()
+    never_closed: set[str] = set()
     current: Block | None = None
     at = 0
+    last_end = html.rfind(">")
 
     def add(piece: str) -> None:
         nonlocal current
@@ -113,10 +153,17 @@ def blocks(html: str) -> list[Block]:
         if any(x[0] == "a" for x in opened[-3:]):
             current.linked += len(piece)
 
-    while mark := _MARKUP.search(html, at):
+    def close(first: int) -> None:
+        n_opened.subtract(name for name, *_ in opened[first:])
+        del opened[first:]
+
+    # A sign after the last ">" opens no tag; looking for its end again and again would take long.
+    while mark := _MARKUP.search(html, at, last_end + 1):
         add(html[at : mark.start()])
         at = mark.end()
         if not mark[2]:
+            if mark[0].startswith("<!--") and not mark[0].endswith("-->"):
+                at = len(html)  # a comment that never ends
             continue
         name = mark[2].lower()
         if name not in INLINE:
@@ -124,25 +171,37 @@ def blocks(html: str) -> list[Block]:
         elif name == "br":
             add(" ")
         if mark[1]:
-            for i in range(len(opened) - 1, 0, -1):
+            for i in range(len(opened) - 1, 0, -1) if n_opened[name] else ():
                 if opened[i][0] == name:
-                    del opened[i:]
+                    close(i)
                     break
                 if name in INLINE and opened[i][0] not in INLINE:
                     break
         elif name in UNSEEN:
-            end = re.compile(rf"</{name}\b[^>]*>", re.I).search(html, at)
+            end = None if name in never_closed else re.compile(rf"</{name}\b[^>]*>", re.I).search(html, at)
+            if not end:
+                never_closed.add(name)
             at = end.end() if end else len(html) if name in ("script", "style") else at
         elif name not in VOID and not mark[3].endswith("/"):
             if name not in INLINE:  # a new block ends an open paragraph and what runs on in it
                 while opened[-1][0] in INLINE or opened[-1][0] == "p" or (name == "li" == opened[-1][0]):
-                    opened.pop()
-            _, surroundings, node, inside = opened[-1]
-            node = node if name in INLINE else Node(node, node.depth + 1)
-            opened.append((name, surroundings + hint(name, mark[3], inside), node, inside or name == "article"))
-    add(html[at:])
+                    close(len(opened) - 1)
+            _, in_line, node, inside = opened[-1]
+            own = hint(name, mark[3], inside)
+            if name in INLINE:
+                in_line += own
+            else:
+                in_line, node = 0.0, Node(node, node.depth + 1, name, own, titles=int(name == "h1"))
+                nodes.append(node)
+            n_opened[name] += 1
+            opened.append((name, in_line, node, inside or name == "article"))
+    add(html[at:].partition("<!--")[0])
     for block in found:
         block.text = " ".join(unescape("".join(block.parts)).split())
+        block.node.letters += len(block.text)
+    settle_leanings(nodes)
+    for block in found:
+        block.leaning += block.node.leaning
     return [b for b in found if b.text]
 
 

@@ -19,11 +19,11 @@ from math import exp, floor, log
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwright.llm.components import components
-from cohortwright.llm.tables import saved
+from cohortwright.llm.tables import Interim, saved
 from cohortwright.llm.words import mix, shingle_hashes, word_hashes
 
 #: Coordinates of a point, and points of an R-tree leaf.
@@ -31,7 +31,7 @@ GROUPS, LEAF = 64, 64
 #: Texts of one size class differ in size by this factor at most.
 CLASS = 1.5
 #: Larger families are compared block by block.
-BLOCK = 1024
+BLOCK, BLOCK_SHINGLES = 1024, 1_000_000
 #: Expected number of equal groups of a pair at the threshold; none is equal once in 10^8.
 EQUAL_GROUPS = 18
 
@@ -147,30 +147,49 @@ def find_copies(documents: DataFrame, size: int = 5, similarity: float = 0.8) ->
     reach. Words are parted by white space, and only A-Z and a-z are alike. Shorter texts
     are one shingle; null and empty texts have none and are linked with nothing.
     """
-    indexed = saved(index_texts(documents, size, similarity))
-    same = ["n_shingles", "hash_1", "hash_2"]
-    first = indexed.filter("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("first_id"))
-    classes = saved(
-        indexed.select("doc_id", *same)
-        .join(first, same, "left")
-        .select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id"))
-    )
+    with Interim(documents.sparkSession) as interim:
+        indexed = interim.saved(index_texts(documents, size, similarity))
+        same = ["n_shingles", "hash_1", "hash_2"]
+        first = indexed.filter("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("first_id"))
+        classes = interim.saved(
+            indexed.select("doc_id", *same)
+            .join(first, same, "left")
+            .select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id"))
+        )
+        units = interim.saved(_units(indexed, classes))
+        found = components(_links(documents, units, size, similarity))
+        return saved(
+            classes.join(found, F.col("first_id") == F.col("id"), "left")
+            .select("doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
+        )
+
+
+def _units(indexed: DataFrame, classes: DataFrame) -> DataFrame:
+    """(id, unit): first copies with a family key in common meet in a unit.
+
+    A unit holds two blocks of a family, or one with itself. Blocks are bounded in texts
+    and in shingles.
+    """
     copied = classes.filter("doc_id != first_id").select("doc_id")
     firsts = indexed.select("doc_id", "keys").join(copied, "doc_id", "left_anti").select("doc_id", F.explode("keys").alias("key"))
-    shared = firsts.groupBy("key").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).filter("n > 1")
-    families = components(firsts.join(shared, "key").select(F.col("doc_id").alias("a"), "b"))
-
-    sizes = families.groupBy("component").agg(F.count("*").alias("n"))
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    least = F.min("doc_id").over(Window.partitionBy("key"))
+    families = components(firsts.select(F.col("doc_id").alias("a"), least.alias("b")).filter("a != b"))
+    families = families.join(classes.select(F.col("doc_id").alias("id"), "n_shingles"), "id")
+    sizes = families.groupBy("component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("n_shingles"))
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK, F.col("n_shingles") / BLOCK_SHINGLES)).cast("int")
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    units = (
-        families.join(sizes.select("component", blocks.alias("blocks")), "component")
+    return (
+        families.select("id", "component")
+        .join(sizes.select("component", blocks.alias("blocks")), "component")
         .select("id", "component", own.alias("own"), other.alias("other"))
         .select("id", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("unit"))
     )
-    units = saved(units)
-    bins = max(1, units.count() // BLOCK)
+
+
+def _links(documents: DataFrame, units: DataFrame, size: int, similarity: float) -> DataFrame:
+    """(a, b): the links within each unit."""
+    bins = max(1, 4 * units.count() // BLOCK)
 
     def join(part: pd.DataFrame) -> pd.DataFrame:
         links = []
@@ -180,9 +199,4 @@ def find_copies(documents: DataFrame, size: int = 5, similarity: float = 0.8) ->
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     texts = documents.select("doc_id", "text").join(units, F.col("doc_id") == F.col("id"))
-    links = texts.groupBy(F.pmod("unit", F.lit(bins)).alias("bin")).applyInPandas(join, "a long, b long")
-    found = components(links)
-    return (
-        classes.join(found, F.col("first_id") == F.col("id"), "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
-    )
+    return texts.groupBy(F.pmod("unit", F.lit(bins)).alias("bin")).applyInPandas(join, "a long, b long")

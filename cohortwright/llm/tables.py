@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwright.session import new_run_dir
+from cohortwright.session import new_run_dir, remove_run_dir
 
 #: Tables of at most so many short rows are sent to every executor.
 MAX_BROADCAST_ROWS = 200_000
@@ -17,8 +17,30 @@ MAX_BROADCAST_ROWS = 200_000
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def saved(table: DataFrame) -> DataFrame:
-    """``table``, computed once and kept in the folder of ``spark.checkpoint.dir``.
+class Interim:
+    """Saved tables that are removed when the ``with`` block ends.
+
+    What the block returns must not read them any more.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def __enter__(self) -> Interim:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        while self.paths:
+            remove_run_dir(self.spark, self.paths.pop())
+
+    def saved(self, table: DataFrame) -> DataFrame:
+        """``table``, saved until the block ends."""
+        return saved(table, self.paths)
+
+
+def saved(table: DataFrame, paths: list[str] | None = None) -> DataFrame:
+    """``table``, computed once and kept in the folder of ``spark.checkpoint.dir``; its path joins ``paths``.
 
     The shuffle files that it took are removed as soon as it is written, so that the next
     step has the disk to itself.
@@ -26,6 +48,8 @@ def saved(table: DataFrame) -> DataFrame:
     spark = table.sparkSession
     before = spark.conf.get(_CLEANUP)
     path = new_run_dir(spark, "corpus-tables")
+    if paths is not None:
+        paths.append(path)
     spark.conf.set(_CLEANUP, "true")
     try:
         table.write.parquet(path)
@@ -44,6 +68,15 @@ def small(table: DataFrame, n_rows: int) -> DataFrame:
     return table.hint("broadcast") if n_rows <= MAX_BROADCAST_ROWS else table
 
 
+def without(table: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``table`` without the rows whose ``key`` is among ``ids``.
+
+    Few ids are sent to the rows; only many are worth shuffling the table for.
+    """
+    ids = saved(ids.select(key).distinct())
+    return table.join(small(ids, ids.count()), key, "left_anti").select(*table.columns)
+
+
 def join_same(left: DataFrame, right: DataFrame, columns: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal ``columns``, where null equals null; they appear once, from ``left``."""
     renamed = right.select(*(F.col(c).alias(f"{c}_right" if c in columns else c) for c in right.columns))

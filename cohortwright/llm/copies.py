@@ -19,11 +19,11 @@ from math import exp, floor, log
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwright.llm.components import components
-from cohortwright.llm.tables import Interim, saved
+from cohortwright.llm.tables import Interim, join_few, saved, small
 from cohortwright.llm.words import mix, shingle_hashes, word_hashes
 
 #: Coordinates of a point, and points of an R-tree leaf.
@@ -159,7 +159,7 @@ def find_copies(documents: DataFrame, size: int = 5, similarity: float = 0.8) ->
         units = interim.saved(_units(indexed, classes))
         found = components(_links(documents, units, size, similarity))
         return saved(
-            classes.join(found, F.col("first_id") == F.col("id"), "left")
+            classes.join(small(found, found.count()), F.col("first_id") == F.col("id"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
         )
 
@@ -172,8 +172,10 @@ def _units(indexed: DataFrame, classes: DataFrame) -> DataFrame:
     """
     copied = classes.filter("doc_id != first_id").select("doc_id")
     firsts = indexed.select("doc_id", "keys").join(copied, "doc_id", "left_anti").select("doc_id", F.explode("keys").alias("key"))
-    least = F.min("doc_id").over(Window.partitionBy("key"))
-    families = components(firsts.select(F.col("doc_id").alias("a"), least.alias("b")).filter("a != b"))
+    with Interim(indexed.sparkSession) as interim:
+        shared = firsts.groupBy("key").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).filter("n > 1")
+        shared = interim.saved(shared.select("key", "b"))
+        families = components(join_few(firsts, shared, shared.count(), "key").select(F.col("doc_id").alias("a"), "b"))
     families = families.join(classes.select(F.col("doc_id").alias("id"), "n_shingles"), "id")
     sizes = families.groupBy("component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("n_shingles"))
     blocks = F.ceil(F.greatest(F.col("n") / BLOCK, F.col("n_shingles") / BLOCK_SHINGLES)).cast("int")
@@ -189,7 +191,8 @@ def _units(indexed: DataFrame, classes: DataFrame) -> DataFrame:
 
 def _links(documents: DataFrame, units: DataFrame, size: int, similarity: float) -> DataFrame:
     """(a, b): the links within each unit."""
-    bins = max(1, 4 * units.count() // BLOCK)
+    n_units = units.count()
+    bins = max(1, 4 * n_units // BLOCK)
 
     def join(part: pd.DataFrame) -> pd.DataFrame:
         links = []
@@ -198,5 +201,5 @@ def _links(documents: DataFrame, units: DataFrame, size: int, similarity: float)
             links += [(ids[i], ids[j]) for i, j in linked([shingle_set(t, size) for t in unit["text"]], similarity)]
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    texts = documents.select("doc_id", "text").join(units, F.col("doc_id") == F.col("id"))
+    texts = join_few(documents.select("doc_id", "text"), units.withColumnRenamed("id", "doc_id"), n_units)
     return texts.groupBy(F.pmod("unit", F.lit(bins)).alias("bin")).applyInPandas(join, "a long, b long")

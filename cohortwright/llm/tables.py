@@ -5,11 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwright.session import new_run_dir, remove_run_dir
 
+#: Bits that Spark's bitmap functions put into one row.
+BITMAP = 1 << 15
 #: Tables of at most so many short rows are sent to every executor.
 MAX_BROADCAST_ROWS = 200_000
 
@@ -77,6 +81,42 @@ def without(table: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
     return table.join(small(ids, ids.count()), key, "left_anti").select(*table.columns)
 
 
+def bit_table(table: DataFrame, value: Column, n_values: int) -> np.ndarray:
+    """Bits set at ``value`` modulo their number, for about ``n_values`` values of ``table``.
+
+    There are 16 to 32 bits a value, and 32 MB at most; with more values than that allows,
+    more bits are set by chance.
+    """
+    n_bits = 1 << min(max((16 * n_values).bit_length(), 15), 28)
+    place = F.pmod(value, F.lit(n_bits))
+    rows = table.groupBy(F.floor(place / BITMAP).alias("part")).agg(F.bitmap_construct_agg(place % BITMAP).alias("bits")).collect()
+    bits = np.zeros(n_bits // 8, np.uint8)
+    for part, held in rows:
+        bits[part * BITMAP // 8 : (part + 1) * BITMAP // 8] = np.frombuffer(held, np.uint8)
+    return bits
+
+
+def has_bit(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Whether each value's bit is set."""
+    at = values & (8 * len(bits) - 1)
+    return (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def join_few(table: DataFrame, few: DataFrame, n_few: int, key: str = "doc_id") -> DataFrame:
+    """``table`` joined with ``few`` rows on ``key``; rows of ``table`` without a match are not shuffled, but for some.
+
+    Worth it where ``table`` is wide and most of it is not wanted.
+    """
+    hashed = F.xxhash64(F.col(key).cast("long"))
+    bits = table.sparkSession.sparkContext.broadcast(bit_table(few, hashed, n_few))
+
+    @F.pandas_udf("boolean")
+    def may_match(values: pd.Series) -> pd.Series:
+        return pd.Series(has_bit(bits.value, values.to_numpy()))
+
+    return table.filter(may_match(hashed)).join(small(few, n_few), key)
+
+
 def join_same(left: DataFrame, right: DataFrame, columns: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal ``columns``, where null equals null; they appear once, from ``left``."""
     renamed = right.select(*(F.col(c).alias(f"{c}_right" if c in columns else c) for c in right.columns))

@@ -171,7 +171,8 @@ def _units(indexed: DataFrame, classes: DataFrame) -> DataFrame:
     and in shingles.
     """
     copied = classes.filter("doc_id != first_id").select("doc_id")
-    firsts = indexed.select("doc_id", "keys").join(copied, "doc_id", "left_anti").select("doc_id", F.explode("keys").alias("key"))
+    firsts = indexed.select("doc_id", "keys").join(small(copied, copied.count()), "doc_id", "left_anti")
+    firsts = firsts.select("doc_id", F.explode("keys").alias("key"))
     with Interim(indexed.sparkSession) as interim:
         shared = firsts.groupBy("key").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).filter("n > 1")
         shared = interim.saved(shared.select("key", "b"))

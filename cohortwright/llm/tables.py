@@ -103,18 +103,23 @@ def has_bit(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def join_few(table: DataFrame, few: DataFrame, n_few: int, key: str = "doc_id") -> DataFrame:
-    """``table`` joined with ``few`` rows on ``key``; rows of ``table`` without a match are not shuffled, but for some.
+    """``table`` joined with the ``n_few`` rows of ``few`` on ``key``, where most of a wide ``table`` is not wanted.
 
-    Worth it where ``table`` is wide and most of it is not wanted.
+    Rows without a match are left out before anything is shuffled: by the ids themselves if
+    these can be sent to all rows, else by a table of bits, which lets some of them pass.
     """
+    ids = few.select(key).distinct()
+    n_ids = n_few if n_few <= MAX_BROADCAST_ROWS else ids.count()
+    if n_ids <= MAX_BROADCAST_ROWS:
+        return table.join(small(ids, n_ids), key, "left_semi").join(small(few, n_few), key)
     hashed = F.xxhash64(F.col(key).cast("long"))
-    bits = table.sparkSession.sparkContext.broadcast(bit_table(few, hashed, n_few))
+    bits = table.sparkSession.sparkContext.broadcast(bit_table(ids, hashed, n_ids))
 
     @F.pandas_udf("boolean")
     def may_match(values: pd.Series) -> pd.Series:
         return pd.Series(has_bit(bits.value, values.to_numpy()))
 
-    return table.filter(may_match(hashed)).join(small(few, n_few), key)
+    return table.filter(may_match(hashed)).join(few, key)
 
 
 def join_same(left: DataFrame, right: DataFrame, columns: Sequence[str], how: str = "inner") -> DataFrame:

@@ -32,6 +32,8 @@ GROUPS, LEAF = 64, 64
 CLASS = 1.5
 #: Larger families are compared block by block.
 BLOCK, BLOCK_SHINGLES = 1024, 1_000_000
+#: Texts whose shingles a task holds at a time.
+TEXTS_AT_ONCE = 500
 #: Expected number of equal groups of a pair at the threshold; none is equal once in 10^8.
 EQUAL_GROUPS = 18
 
@@ -123,16 +125,18 @@ def index_texts(documents: DataFrame, size: int, similarity: float) -> DataFrame
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [shingle_set(t, size) for t in batch["text"]]
-            yield pd.DataFrame(
-                {
-                    "doc_id": batch["doc_id"],
-                    "n_shingles": [len(s) for s in sets],
-                    "hash_1": [int(mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets],
-                    "hash_2": [int(mix(s + np.uint64(1)).sum(dtype=np.uint64).view(np.int64)) for s in sets],
-                    "keys": [family_keys(s, similarity) for s in sets],
-                }
-            )
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch[start : start + TEXTS_AT_ONCE]
+                sets = [shingle_set(t, size) for t in part["text"]]
+                yield pd.DataFrame(
+                    {
+                        "doc_id": part["doc_id"].to_numpy(),
+                        "n_shingles": [len(s) for s in sets],
+                        "hash_1": [int(mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets],
+                        "hash_2": [int(mix(s + np.uint64(1)).sum(dtype=np.uint64).view(np.int64)) for s in sets],
+                        "keys": [family_keys(s, similarity) for s in sets],
+                    }
+                )
 
     return documents.select("doc_id", "text").mapInPandas(
         index, "doc_id long, n_shingles long, hash_1 long, hash_2 long, keys array<long>"

@@ -38,6 +38,9 @@ COHORT_COLUMNS = (
     "sex", "age", "smoker", "bmi", "diabetes", "systolic", "ace", "survival_s", "beta", "creatinine",
 )
 
+# The columns that describe a patient; survival is what they are held against.
+COHORT_FEATURES = ("sex", "age", "smoker", "bmi", "diabetes", "systolic", "ace", "beta", "creatinine")
+
 
 def _path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"

@@ -14,6 +14,7 @@ from cohortwright.functions.codes import ACE_INHIBITOR_ATC, BETA_BLOCKER_ATC
 from cohortwright.functions.dates import parse_datetime_col
 from cohortwright.functions.values import diff_seconds, is_finite, is_value
 from cohortwright.operators.clean import recode_values
+from cohortwright.operators.hazards import hazard_ratios, standardised
 from cohortwright.operators.history import heavy_slices, running
 from cohortwright.plans import presets
 from cohortwright.plans.cohort import cohort_frame
@@ -183,6 +184,53 @@ def treatment_episodes(spark: SparkSession, folder: str, gap_days: int = 30) ->
     )
 
 
+def lab_change_after_drug(spark: SparkSession, folder: str, within_days: int = 365) -> DataFrame:
+    """Lab tests before and after patients start a drug, per drug and test.
+
+    Compares the last result up to the first administration with the next one, both within
+    ``within_days`` of it. The times at which a patient starts drugs cut the patient's
+    results into stretches, of which only the first and last result can matter. So results
+    are reduced to these before they meet the drugs.
+    """
+    drugs = scan_table(spark, folder, "drug_administrations", [KEY, "atc_code", "administered_at"])
+    drugs = drugs.where(F.col(KEY).isNotNull() & (F.col("atc_code") != "NA") & F.col("administered_at").isNotNull())
+    starts = drugs.groupBy(KEY, "atc_code").agg(F.min("administered_at").alias("start"))
+    starts = starts.groupBy(KEY).agg(F.collect_list(F.struct("start", "atc_code")).alias("starts"))
+
+    results = scan_table(spark, folder, "lab_results", [KEY, "seq", "lab_code", "lab_value", "collected_at"])
+    results = results.where(F.col(KEY).isNotNull() & is_finite("lab_value") & F.col("collected_at").isNotNull())
+    stretch = F.size(F.filter("starts", lambda s: s["start"] < F.col("collected_at")))
+    result = F.struct("collected_at", "seq", "lab_value")
+    stretches = (
+        results.join(starts, KEY)
+        .groupBy(KEY, "lab_code", stretch.alias("stretch"))
+        .agg(F.min(result).alias("first"), F.max(result).alias("last"))
+        .groupBy(KEY, "lab_code")
+        .agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
+    )
+    start, reach = F.col("start"), F.make_dt_interval(F.lit(within_days))
+    pairs = (
+        stretches.join(starts, KEY)
+        .select("lab_code", "firsts", "lasts", F.inline("starts"))
+        .select(
+            "atc_code",
+            "lab_code",
+            "start",
+            F.array_max(F.filter("lasts", lambda r: r["collected_at"] <= start)).alias("before"),
+            F.array_min(F.filter("firsts", lambda r: r["collected_at"] > start)).alias("after"),
+        )
+        .where((F.col("before.collected_at") >= start - reach) & (F.col("after.collected_at") <= start + reach))
+    )
+    before, after = F.col("before.lab_value"), F.col("after.lab_value")
+    return pairs.groupBy("atc_code", "lab_code").agg(
+        F.count("*").alias("patients"),
+        F.avg(before).alias("mean_before"),
+        F.avg(after).alias("mean_after"),
+        F.count_if(after > before).alias("rose"),
+        F.count_if(after < before).alias("fell"),
+    )
+
+
 # --- cohort studies -----------------------------------------------------------------
 
 
@@ -239,3 +287,13 @@ def baseline_comparison(spark: SparkSession, folder: str) -> DataFrame:
     spread = F.sqrt((F.col("sd_given") * F.col("sd_given") + F.col("sd_not") * F.col("sd_not")) / 2)
     difference = (F.col("mean_given") - F.col("mean_not")) / F.when(spread > 0, spread)
     return table.withColumn("difference", difference)
+
+
+def death_hazard_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    """How each feature of the cohort changes the risk of death after first admission, others held equal.
+
+    The patients are those of :func:`survival_curves`. They are written once, as the fit
+    passes over them several times.
+    """
+    patients = follow_up(spark, folder).select("day", "died", *presets.COHORT_FEATURES)
+    return hazard_ratios(*standardised(_written(patients, "follow-up"), presets.COHORT_FEATURES))

@@ -203,3 +203,29 @@ def test_empty_tables(spark, scratch):
     for job in ("patient_timeline", "features_at_admission", "treatment_episodes", "survival_curves"):
         assert getattr(trajectories, job)(spark, folder).count() == 0
     assert trajectories.baseline_comparison(spark, folder).count() == 16
+
+
+# --- lab tests around the start of a drug -------------------------------------------
+
+
+def test_lab_change_takes_the_nearest_results_within_a_year(spark, scratch):
+    start, year = D(2020, 6, 1, 12), dt.timedelta(days=365)
+    second = dt.timedelta(seconds=1)
+
+    def drug(key: int, at: D, code: str | None = "A") -> dict:
+        return {"pseudo_id": key, "atc_code": code, "administered_at": at}
+
+    rows = {
+        "drug_administrations": [drug(k, start) for k in (1, 1, 2, 3, 4)] + [drug(1, start + year), drug(1, start + second, "B"), drug(1, start, "NA"), drug(1, start, None)],
+        "lab_results": [
+            # Equal times: the larger number is the later one. A result at the start is before it.
+            lab(1, 1, 9.0, start), lab(1, 2, 10.0, start), lab(1, 2, 10.0, start), lab(1, 3, math.nan, start + second),
+            lab(1, 4, 12.0, start + 2 * second), lab(1, 5, 99.0, start + 2 * second), lab(1, 6, 99.0, start + 3 * second),
+            # Exactly a year away still counts, a second more does not.
+            lab(2, 7, 20.0, start - year), lab(2, 8, 14.0, start + year),
+            lab(3, 9, 20.0, start - year - second), lab(3, 10, 14.0, start + year),
+            lab(4, 11, 20.0, start), lab(4, 12, 14.0, start + second, "HB;BL"),
+        ],
+    }
+    found = trajectories.lab_change_after_drug(spark, write_tables(spark, scratch, rows)).orderBy("atc_code").collect()
+    assert [tuple(r) for r in found] == [("A", "RKRE;BL", 2, 15.0, 13.0, 1, 1), ("B", "RKRE;BL", 1, 10.0, 12.0, 1, 0)]

@@ -16,9 +16,11 @@ from cohortwright.session import new_run_dir, remove_run_dir
 BITMAP = 1 << 15
 #: Tables of at most so many short rows are sent to every executor.
 MAX_BROADCAST_ROWS = 200_000
-
+#: Texts that a Python worker takes at a time while a table is saved in small batches.
+SMALL_BATCH = 1000
 
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 class Interim:
@@ -40,25 +42,29 @@ class Interim:
 
     def saved(self, table: DataFrame) -> DataFrame:
         """``table``, saved until the block ends."""
-        return saved(table, self.paths)
+        return saved(table, self.paths, small_batches=True)
 
 
-def saved(table: DataFrame, paths: list[str] | None = None) -> DataFrame:
+def saved(table: DataFrame, paths: list[str] | None = None, small_batches: bool = False) -> DataFrame:
     """``table``, computed once and kept in the folder of ``spark.checkpoint.dir``; its path joins ``paths``.
 
     The shuffle files that it took are removed as soon as it is written, so that the next
-    step has the disk to itself.
+    step has the disk to itself. With ``small_batches`` Python workers hold fewer texts at
+    a time, for functions that gain nothing from many.
     """
     spark = table.sparkSession
-    before = spark.conf.get(_CLEANUP)
+    before = {name: spark.conf.get(name) for name in (_CLEANUP, _BATCH)}
     path = new_run_dir(spark, "corpus-tables")
     if paths is not None:
         paths.append(path)
     spark.conf.set(_CLEANUP, "true")
+    if small_batches and not 0 < int(before[_BATCH]) < SMALL_BATCH:
+        spark.conf.set(_BATCH, SMALL_BATCH)
     try:
         table.write.parquet(path)
     finally:
-        spark.conf.set(_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(table.schema).parquet(path)
 
 

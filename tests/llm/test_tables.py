@@ -34,3 +34,16 @@ def test_interim_tables_are_removed(spark):
         (path,) = interim.paths
         assert path_exists(spark, path)
     assert not path_exists(spark, path)
+
+
+@pytest.mark.parametrize("given, used", [("10000", tables.SMALL_BATCH), ("7", 7), ("0", tables.SMALL_BATCH)])
+def test_small_batches_hold_few_rows_and_leave_the_settings(spark, given, used):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, given)
+    try:
+        sizes = spark.range(0, 3000, 1, 1).mapInPandas(lambda batches: (b.head(1).assign(id=len(b)) for b in batches), "id long")
+        assert tables.saved(sizes, small_batches=True).agg(F.max("id")).first()[0] == used
+        assert spark.conf.get(name) == given
+    finally:
+        spark.conf.set(name, before)

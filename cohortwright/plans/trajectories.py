@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cohortwright.functions.codes import ACE_INHIBITOR_ATC, BETA_BLOCKER_ATC
 from cohortwright.functions.dates import parse_datetime_col
 from cohortwright.functions.values import diff_seconds, is_finite, is_value
+from cohortwright.operators.anonymity import anonymous_groups
 from cohortwright.operators.clean import recode_values
 from cohortwright.operators.hazards import hazard_ratios, standardised
 from cohortwright.operators.history import heavy_slices, running
@@ -297,3 +298,22 @@ def death_hazard_ratios(spark: SparkSession, folder: str) -> DataFrame:
     """
     patients = follow_up(spark, folder).select("day", "died", *presets.COHORT_FEATURES)
     return hazard_ratios(*standardised(_written(patients, "follow-up"), presets.COHORT_FEATURES))
+
+
+def anonymous_cohort(spark: SparkSession, folder: str, least: int = 10) -> DataFrame:
+    """The cohort with sex, age and BMI coarsened to ranges that at least ``least`` patients share, as Parquet.
+
+    A range starts at null where the value of any of these patients is unknown.
+    """
+    traits = ("sex", "age", "bmi")
+    cohort = _written(cohort_frame(spark, presets.hospital_cohort(folder)), "cohort")
+    cohort = cohort.withColumn("bmi", F.nanvl("bmi", F.lit(None).cast("double")))
+    groups = _written(anonymous_groups(cohort, KEY, traits, least, lambda t: _written(t, "anonymous-groups")), "anonymous-groups")
+    members = cohort.join(groups, KEY)
+    ends = []
+    for t in traits:
+        ends += [F.when(F.count(t) == F.count("*"), F.min(t)).alias(f"{t}_from"), F.max(t).alias(f"{t}_to")]
+    ranges = members.groupBy("group_id").agg(*ends)
+    rest = [c for c in presets.COHORT_COLUMNS if c not in traits]
+    bounds = [f"{t}_{end}" for t in traits for end in ("from", "to")]
+    return _written(members.join(ranges, "group_id").select(KEY, "group_id", *bounds, *rest), "anonymous-cohort")

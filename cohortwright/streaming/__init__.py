@@ -8,6 +8,7 @@ stream's checkpoint plus the batch-tagged merge make each micro-batch land
 exactly once, across stops and restarts.
 """
 
+from cohortwright.streaming.alerts import alerts_from, creatinine_readings, fast_rises
 from cohortwright.streaming.reductions import (
     cohort_state,
     first_admission_rows,
@@ -22,7 +23,10 @@ from cohortwright.streaming.reductions import (
 )
 
 __all__ = [
+    "alerts_from",
     "cohort_state",
+    "creatinine_readings",
+    "fast_rises",
     "first_admission_rows",
     "first_admission_state",
     "lab_last_value_state",

@@ -164,6 +164,16 @@ def test_copies_equal_brute_force(spark):
         assert [(r["n_shingles"], r["component_id"]) for r in found] == [(len(s), g) for s, g in zip(sets, group, strict=True)]
 
 
+def test_only_texts_that_can_be_linked_are_compared(spark):
+    line = prose(0, 20)
+    texts = [f"{line} {prose(i, 40)}" for i in range(1, 101)]
+    documents = texts_table(spark, [*texts, f"{texts[7]} end"])
+    indexed = copies.index_texts(documents, 5, 0.8).cache()
+    classes = indexed.select("doc_id", "n_shingles", F.col("doc_id").alias("first_id"))
+    units = copies._units(documents, indexed, classes, 5, 0.8).collect()
+    assert sorted(r["id"] for r in units) == [7, 100]
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(50)] + [(90, 80), (70, 70)], "a long, b long")
     found = {r["id"]: r["component"] for r in components(links).collect()}

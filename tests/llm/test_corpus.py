@@ -219,6 +219,28 @@ def test_passages_with_a_changed_word_are_found_beside_shorter_holders_of_pieces
     assert len(pairs & expected) >= 0.95 * len(expected)
 
 
+def test_no_passage_is_hidden_by_texts_that_hold_pieces_of_it(spark):
+    line = prose(9000, 47)  # many texts hold this line, and most of them nothing else in common
+    texts, expected = [f"{prose(9100 + j, 20 + j % 7)} {line} {prose(9300 + j, 60)}" for j in range(150)], set()
+    for i in range(0, 3000, 100):
+        words = prose(i, 60).split()
+        for j in range(30):  # texts of all lengths with pieces of the passage
+            piece = " ".join(words[j : j + 30])
+            texts.append(f"{prose(i + 1 + j, 20 + 8 * j)} {piece} {prose(i + 41 + j, 30)}")
+        changed = " ".join([*words[:30], "changed", *words[31:]])
+        texts += [f"{prose(i + 80, 190)} {' '.join(words)}", f"{prose(i + 81, 250)} {changed}"]
+        expected.add((len(texts) - 1, 250, 309, len(texts) - 2))
+    texts += [f"{prose(9500, 100)} {line} {prose(9501, 20)}", f"{prose(9502, 200)} {line} new {prose(9501, 20)}"]
+    expected.add((len(texts) - 1, 200, 267, len(texts) - 2))
+    found = passages.find_passages(texts_table(spark, texts)).collect()
+    assert {tuple(r) for r in found} == expected
+
+
+@pytest.mark.parametrize(("width", "similarity", "run"), [(46, 0.8, 21), (46, 1.0, 46), (96, 0.8, 24)])
+def test_alike_passages_share_a_run_without_changes(width, similarity, run):
+    assert passages.unchanged_run(width, similarity) == run
+
+
 def test_main_text_leaves_out_what_frames_the_article():
     page = """<html><head><title>T</title><script>var a = "</p>";</script></head><body>
     <header><a href=/>Home</a></header><div class="cookie-notice">We use cookies for the best experience on this site.</div>

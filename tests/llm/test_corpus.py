@@ -236,6 +236,18 @@ def test_no_passage_is_hidden_by_texts_that_hold_pieces_of_it(spark):
     assert {tuple(r) for r in found} == expected
 
 
+def test_the_end_of_a_passage_is_found_though_the_shortest_text_lacks_it(spark):
+    texts = []
+    for i in range(0, 2000, 100):
+        words = prose(i, 67)
+        texts.append(f"{' '.join(words.split()[:60])} {prose(i + 1, 20)}")
+        texts += [f"{prose(i + 2, 60)} {words}", f"{prose(i + 3, 100)} {words} {prose(i + 4, 20)}"]
+    found: dict[int, set[int]] = {i: set() for i in range(2, 60, 3)}
+    for r in passages.find_passages(texts_table(spark, texts)).filter("doc_id % 3 = 2").collect():
+        found[r["doc_id"]] |= {*range(r["first_word"], r["last_word"] + 1)}
+    assert found == {i: {*range(100, 167)} for i in found}
+
+
 @pytest.mark.parametrize(("width", "similarity", "run"), [(46, 0.8, 21), (46, 1.0, 46), (96, 0.8, 24)])
 def test_alike_passages_share_a_run_without_changes(width, similarity, run):
     assert passages.unchanged_run(width, similarity) == run

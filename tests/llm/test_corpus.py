@@ -194,6 +194,14 @@ def test_repeated_passages_are_cut_from_all_texts_but_one(spark):
     assert [kept[i] for i in (2, 5, 6, 7)] == [texts[i] for i in (2, 5, 6, 7)]
 
 
+def test_passages_are_cut_out_of_each_text_only_once(spark):
+    documents = texts_table(spark, [prose(1, 60), None])
+    found = spark.createDataFrame([(0, 0, 49, 1)], "doc_id long, first_word int, last_word int, other_id long")
+    kept = passages.remove_passages(documents, found)
+    assert [r["text"] for r in kept.orderBy("doc_id").collect()] == [" ".join(prose(1, 60).split()[50:]), None]
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_repeated_passages_are_found_though_shorter_texts_hold_pieces_of_them(spark):
     texts, long_ones = [], set()
     for i in range(0, 1000, 50):

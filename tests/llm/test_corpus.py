@@ -22,6 +22,7 @@ from cohortwright.llm import (
     toxicity,
 )
 from cohortwright.llm.components import components
+from cohortwright.llm.tables import Interim
 from pyspark.sql import functions as F
 
 SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo zu".split()
@@ -202,6 +203,15 @@ def test_passages_are_cut_out_of_each_text_only_once(spark):
     assert kept._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
 
 
+def test_texts_with_a_short_line_in_common_are_not_searched_for_passages(spark):
+    line, passage = prose(0, 12), prose(1, 60)
+    texts = [f"{prose(i, 40)} {line} {prose(i + 50, 40)}" for i in range(2, 42)]
+    documents = texts_table(spark, [*texts, f"{passage} {line} {prose(98, 30)}", f"{prose(99, 45)} {line} {passage}"])
+    with Interim(spark) as interim:
+        shared = passages._shared_centres(documents, 50, 21, interim)
+        assert {(r["doc_id"], r["other_id"]) for r in shared.collect()} == {(40, 40), (41, 40)}
+
+
 def test_repeated_passages_are_found_though_shorter_texts_hold_pieces_of_them(spark):
     texts, long_ones = [], set()
     for i in range(0, 1000, 50):
